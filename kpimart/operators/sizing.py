@@ -1,0 +1,32 @@
+"""Broadcast only what has been measured to be small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from kpimart import config
+from kpimart.sources.workspace import shared_dir
+
+
+def stored_and_measured(
+    df: DataFrame, max_rows: int = config.BROADCAST_ROW_LIMIT
+) -> tuple[DataFrame, bool]:
+    """Checkpoint a derived dimension and report whether it is proven small.
+
+    The dimension is written once to the shared checkpoint folder (which also
+    cuts its lineage, so later joins do not recompute it) and counted up to
+    `max_rows + 1` rows.
+    """
+    shared_dir(df.sparkSession)
+    stored = df.checkpoint(eager=True)
+    return stored, stored.limit(max_rows + 1).count() <= max_rows
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = config.BROADCAST_ROW_LIMIT) -> DataFrame:
+    """The stored dimension, marked for broadcast only when proven small.
+
+    Above `max_rows` it is returned unmarked and joins shuffle both sides.
+    """
+    stored, small = stored_and_measured(df, max_rows)
+    return F.broadcast(stored) if small else stored
