@@ -97,7 +97,18 @@ def exact_median(
     """
     by = list(by)
     hist = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_freq"))
-    ranked = running_total(hist, [value], "_freq", by, total="_n", partitions=partitions)
+    return weighted_median(hist, value, "_freq", by, alias=alias, max_alias=max_alias,
+                           partitions=partitions)
+
+
+def weighted_median(
+    hist: DataFrame, value: str, weight: str, by: Sequence[str] = (), *, alias: str = "median",
+    max_alias: str | None = None, partitions: int | None = None,
+) -> DataFrame:
+    """Exact median from a histogram of distinct non-NULL values and their frequencies."""
+    by = list(by)
+    hist = hist.where(F.col(value).isNotNull() & (F.col(weight) > 0)).select(*by, value, weight)
+    ranked = running_total(hist, [value], weight, by, total="_n", partitions=partitions)
     lo_rank = F.floor((F.col("_n") + 1) / 2)
     hi_rank = F.floor(F.col("_n") / 2) + 1
 
