@@ -221,3 +221,23 @@ def period_coverage(ferry: DataFrame, trend: DataFrame, years: tuple[int, int],
     )
     return agg.withColumn("passed", (F.col("out_of_range_n") == 0) & (F.col("missing_n") == 0)
                           & (F.col("extra_n") == 0))
+
+
+def null_zero_preservation(raw: DataFrame, typed: DataFrame, staged: DataFrame,
+                           column: str = "AVAILABILITY_YTD") -> DataFrame:
+    """One row: blank and zero cells in the raw text against NULLs and zeros after the
+    typed load and after staging. Passes when blanks became NULLs and zeros stayed zeros.
+    """
+    text = F.col(column)
+    raw_row = raw.agg(
+        F.count_if(text.isNull() | (F.trim(text) == "")).alias("raw_blank_n"),
+        F.count_if(F.trim(text).try_cast("double") == 0.0).alias("raw_zero_n"),
+    )
+    typed_row = typed.agg(F.count_if(F.col(column).isNull()).alias("typed_null_n"),
+                          F.count_if(F.col(column) == 0.0).alias("typed_zero_n"))
+    staged_row = staged.agg(F.count_if(F.col(column).isNull()).alias("staged_null_n"))
+    row = one_row([raw_row, typed_row, staged_row],
+                  ["raw_blank_n", "typed_null_n", "staged_null_n", "raw_zero_n", "typed_zero_n"])
+    return row.withColumn("passed", (F.col("raw_blank_n") == F.col("typed_null_n"))
+                          & (F.col("typed_null_n") == F.col("staged_null_n"))
+                          & (F.col("raw_zero_n") == F.col("typed_zero_n")))
