@@ -92,13 +92,15 @@ def daypart(ts: ColumnOrName) -> Column:
 
 
 def day_name(ts_or_date: ColumnOrName) -> Column:
-    """Full English weekday name, independent of locale and time zone."""
-    return F.element_at(F.array(*[F.lit(d) for d in DAY_NAMES]), F.weekday(_col(ts_or_date)) + 1)
+    """Full English weekday name, independent of locale and time zone; NULL stays NULL."""
+    c = _col(ts_or_date)
+    return F.when(c.isNotNull(), F.element_at(F.array(*[F.lit(d) for d in DAY_NAMES]), F.weekday(c) + 1))
 
 
 def month_name(ts_or_date: ColumnOrName) -> Column:
-    """Full English month name."""
-    return F.element_at(F.array(*[F.lit(m) for m in MONTH_NAMES]), F.month(_col(ts_or_date)))
+    """Full English month name; NULL stays NULL."""
+    c = _col(ts_or_date)
+    return F.when(c.isNotNull(), F.element_at(F.array(*[F.lit(m) for m in MONTH_NAMES]), F.month(c)))
 
 
 def is_weekend(ts_or_date: ColumnOrName) -> Column:
