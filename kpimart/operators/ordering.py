@@ -3,7 +3,9 @@
 A window with `orderBy` and no `partitionBy` runs in a single task. The
 helpers here instead range-partition the rows, number them inside each
 partition, and add an offset per partition taken from a table with one row
-per partition (per group), so no step ever holds all rows in one place.
+per partition (per group), so no step ever holds all rows in one place. The
+inputs are already reduced (distinct names, value histograms), so storing the
+range-partitioned rows once is cheap.
 """
 
 from __future__ import annotations
@@ -13,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kpimart.sources.workspace import shared_dir
+
 _PID = "_range_pid"
 _W = "_weight"
 _PART = "_part_total"
@@ -46,10 +50,15 @@ def running_total(
     by = list(by)
     order_by = list(order_by)
     w = F.lit(1) if weight is None else (F.col(weight) if isinstance(weight, str) else weight)
+    # The range bounds are sampled at run time and may depend on the order in
+    # which shuffle blocks arrive, so the numbered partitions are stored once
+    # (on the shared checkpoint folder) and both branches below read that copy.
+    shared_dir(df.sparkSession)
     ranged = (
         df.withColumn(_W, w.cast("long"))
         .repartitionByRange(_partitions(df, partitions), *by, *order_by)
         .withColumn(_PID, F.spark_partition_id())
+        .checkpoint(eager=True)
     )
     within = Window.partitionBy(_PID, *by).orderBy(*order_by).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
