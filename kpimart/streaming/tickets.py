@@ -104,13 +104,62 @@ def start_rollup(
     return _run(writer, available_now)
 
 
+def _partials(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.parquet(f"{out}/partials")
+
+
+def _latest_base(spark: SparkSession, out: str) -> tuple[DataFrame | None, int]:
+    """The newest compacted base and the last batch it folds in (-1 without one)."""
+    try:
+        bases = spark.read.parquet(f"{out}/base")
+    except Exception:
+        return None, -1
+    upto = bases.agg(F.max("upto")).first()[0]
+    if upto is None:
+        return None, -1
+    return bases.where(F.col("upto") == upto).drop("upto"), int(upto)
+
+
+def _fold(frames: list[DataFrame], names: list[str], rows_name: str) -> DataFrame:
+    stacked = frames[0]
+    for f in frames[1:]:
+        stacked = stacked.unionByName(f)
+    return stacked.groupBy(*names).agg(
+        F.sum("sales").alias("sales"), F.sum("redemptions").alias("redemptions"),
+        F.sum(rows_name).cast("bigint").alias(rows_name),
+    )
+
+
 def read_rollup(
     spark: SparkSession, out: str, keys: Mapping[str, Callable[[], Column]], *, rows_name: str = "rows_n",
 ) -> DataFrame:
-    """Current totals: the partials of every committed batch, summed per key."""
-    partials = spark.read.parquet(f"{out}/partials")
+    """Current totals: the newest compacted base plus the partials of later batches."""
     names = list(keys)
-    return partials.groupBy(*names).agg(
-        F.sum("sales").alias("sales"), F.sum("redemptions").alias("redemptions"),
-        F.sum(rows_name).cast("bigint").alias(rows_name),
-    )
+    base, upto = _latest_base(spark, out)
+    later = _partials(spark, out).where(F.col("batch") > upto).select(*names, "sales", "redemptions", rows_name)
+    frames = [later] if base is None else [base.select(*names, "sales", "redemptions", rows_name), later]
+    return _fold(frames, names, rows_name)
+
+
+def compact_rollup(
+    spark: SparkSession, out: str, keys: Mapping[str, Callable[[], Column]], *, rows_name: str = "rows_n",
+) -> int:
+    """Fold every partial written so far into a new base snapshot; returns its last batch.
+
+    Nothing is deleted: the base is tagged with the last batch it includes,
+    and readers add only partials of later batches. A new base becomes visible
+    when its write job commits; until then readers keep using the previous one.
+    """
+    names = list(keys)
+    partials = _partials(spark, out)
+    last = partials.agg(F.max("batch")).first()[0]
+    if last is None:
+        return -1
+    base, upto = _latest_base(spark, out)
+    if int(last) <= upto:
+        return upto
+    new = partials.where((F.col("batch") > upto) & (F.col("batch") <= last)).select(
+        *names, "sales", "redemptions", rows_name)
+    frames = [new] if base is None else [base.select(*names, "sales", "redemptions", rows_name), new]
+    _fold(frames, names, rows_name).write.mode("overwrite").parquet(f"{out}/base/upto={int(last)}")
+    return int(last)

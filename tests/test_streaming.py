@@ -43,3 +43,20 @@ def test_rollup_counts_late_rows_and_copies_once_per_delivery(spark, scratch):
         ("B", dt.datetime(2020, 6, 1, 10, 0)): (None, 2, 1),
         ("A", dt.datetime(2020, 4, 1, 23, 45)): (4, 4, 1),
     }
+
+
+def test_compaction_keeps_totals(spark, scratch):
+    src = f"{scratch}/src"
+    _write_batches(spark, src)
+    out, ck = f"{scratch}/out", f"{scratch}/ck"
+    tickets.start_rollup(tickets.ticket_stream(spark, f"{src}/*", files_per_batch=1), out, ck,
+                         tickets.DAY_KEYS).awaitTermination()
+    before = sorted(tickets.read_rollup(spark, out, tickets.DAY_KEYS).collect())
+    assert tickets.compact_rollup(spark, out, tickets.DAY_KEYS) >= 0
+    assert sorted(tickets.read_rollup(spark, out, tickets.DAY_KEYS).collect()) == before
+    # A batch arriving after compaction is added on top of the base.
+    extra = f"{src}/part9"
+    spark.createDataFrame([(9, None, 1, 1, "A")], tickets.TICKET_SCHEMA).write.parquet(extra)
+    tickets.start_rollup(tickets.ticket_stream(spark, f"{src}/*", files_per_batch=1), out, ck,
+                         tickets.DAY_KEYS).awaitTermination()
+    assert sorted(tickets.read_rollup(spark, out, tickets.DAY_KEYS).collect()) == before
