@@ -89,7 +89,3 @@ MEAN_OF_MEANS_DECIMALS = 10
 
 # Rank accuracy for approximate quantiles (relative rank error 1 / accuracy).
 QUANTILE_ACCURACY = 10_000
-
-# Dimensions up to this many rows are broadcast to the joins that use them;
-# larger ones are joined with a shuffle.
-BROADCAST_ROW_LIMIT = 1_000_000

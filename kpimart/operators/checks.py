@@ -185,6 +185,18 @@ def spine_gap_check(spine: DataFrame, column: str = "date_key") -> DataFrame:
     return agg.withColumn("passed", F.col("span_days") == F.col("rows"))
 
 
+def calendar_gaps(dates: DataFrame, events: DataFrame, *, ts: str = "ts") -> DataFrame:
+    """One row: whether a date dimension has each day of its span once and covers all dated events."""
+    day = F.col("date_key")
+    span = dates.agg(F.count(F.lit(1)).alias("days_n"), (F.datediff(F.max(day), F.min(day)) + 1).cast("long").alias("span_days"),
+                     F.count_distinct(day).alias("_days"))
+    used = events.where(F.col(ts).isNotNull()).groupBy(F.to_date(ts).alias("date_key")).agg(F.count(F.lit(1)).alias("_n"))
+    uncovered = used.join(dates, "date_key", "left_anti").agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("uncovered_n"))
+    return one_row([span.withColumn("missing_n", F.col("span_days") - F.col("_days")), uncovered]).select(
+        "days_n", "span_days", "missing_n", "uncovered_n",
+        ((F.col("days_n") == F.col("span_days")) & (F.col("missing_n") == 0) & (F.col("uncovered_n") == 0)).alias("passed"))
+
+
 def derived_column_check(event_fact: DataFrame) -> DataFrame:
     """One row: stored slot and gap against their formulas, NULL slots, negative gaps."""
     slot_bad = ~F.col("ts_15").eqNullSafe(C.time_slot("ts"))

@@ -41,9 +41,7 @@ def event_fact(ferry: DataFrame, *, ts: str = TS) -> DataFrame:
 def calendar_join(ferry: DataFrame, dates: DataFrame, times: DataFrame, *, ts: str = TS) -> DataFrame:
     """Attach date and slot keys and their calendar attributes from the spines.
 
-    Both spines have a size fixed by their configured range (days in the
-    range, slots in a day), so they are broadcast. No row is dropped; a NULL
-    time gives NULL keys and attributes.
+    No row is dropped; a NULL time gives NULL keys and attributes.
     """
     keyed = ferry.select(
         "_id", ts, "terminal", SALES, REDEMPTIONS,
@@ -52,8 +50,8 @@ def calendar_join(ferry: DataFrame, dates: DataFrame, times: DataFrame, *, ts: s
     )
     d = dates.select("date_key", "year", "month", "quarter", "month_name")
     t = times.select(F.col("time_key").alias("_slot_key"), "time_of_day")
-    out = keyed.join(F.broadcast(d), "date_key", "left")
-    out = out.join(F.broadcast(t), out["time_key"] == t["_slot_key"], "left")
+    out = keyed.join(d, "date_key", "left")
+    out = out.join(t, out["time_key"] == t["_slot_key"], "left")
     return out.select(
         "_id", ts, "terminal", SALES, REDEMPTIONS, "date_key", "time_key",
         "year", "month", "quarter", "month_name", "time_of_day",
@@ -210,11 +208,10 @@ def quantiles_by_terminal(
 def totals_by_terminal(ferry: DataFrame) -> DataFrame:
     """Per terminal: sums, rows and share of all sales.
 
-    The share's denominator comes from a window over the aggregated rows (one
-    per terminal), not from a second scan.
+    The share's denominator is a one-row total, so terminals are never gathered in one task.
     """
     per = ferry.groupBy("terminal").agg(*_sums())
-    total = F.sum("sales").over(Window.partitionBy())
+    total = ferry.agg(F.sum(SALES)).scalar()
     return per.withColumn(
         "sales_share", F.try_divide(F.col("sales").cast("double"), total.cast("double"))
     ).orderBy(F.desc_nulls_last("sales"), "terminal")
@@ -265,3 +262,17 @@ def heatmap_matrix(ferry: DataFrame, *, ts: str = TS) -> DataFrame:
         .pivot("_hour", hours)
         .agg(F.sum(SALES))
     )
+
+
+def peak_days(daily: DataFrame, *, days: int = 10) -> DataFrame:
+    """The `days` busiest service days of each season, pooled over years, beside its average day.
+
+    daily: sales per terminal and service_date. Tied days share a rank and all stay.
+    """
+    per_day = daily.groupBy("service_date").agg(F.sum("sales").cast("long").alias("sales")).where("sales is not null")
+    # A season has at most some ninety days a year, whatever the number of tickets.
+    season = Window.partitionBy("season")
+    return per_day.select(C.season("service_date").alias("season"), "service_date", "sales").select(
+        "season", "service_date", F.rank().over(season.orderBy(F.desc("sales"))).cast("long").alias("day_rank"), "sales",
+        F.avg("sales").over(season).alias("avg_daily_sales"), F.count(F.lit(1)).over(season).alias("service_days_n"),
+    ).where(F.col("day_rank") <= days)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kpimart import config
@@ -173,7 +173,7 @@ def blended_target_gap(fact: DataFrame, targets: DataFrame, *, rate: str = RATE)
         .agg(F.sum(rate).alias("_sum"), F.count(rate).alias("_n"))
     )
     lookup = targets.select(F.col("unit_type").alias("_target_type"), F.col("target").alias("_target"))
-    typed = by_type.join(F.broadcast(lookup), by_type["UNIT_TYPE"] == lookup["_target_type"], "left")
+    typed = by_type.join(lookup, by_type["UNIT_TYPE"] == lookup["_target_type"], "left")
     agg = typed.groupBy("owner_division").agg(
         F.try_divide(F.sum("_sum"), F.sum("_n").cast("double")).alias("availability_rate"),
         F.avg(F.col("_target").cast("double")).alias("blended_target"),
@@ -207,7 +207,7 @@ def sliced_availability(
     if classes:
         labels = targets.where(F.col("class_label").isin(list(classes))).select(
             F.col("unit_type").alias("_target_type"))
-        kept = kept.join(F.broadcast(labels), kept["UNIT_TYPE"] == labels["_target_type"], "left_semi")
+        kept = kept.join(labels, kept["UNIT_TYPE"] == labels["_target_type"], "left_semi")
     r = F.col(rate)
     return kept.agg(
         F.avg(r).alias("availability_rate"),
@@ -223,3 +223,27 @@ def target_status(by_class: DataFrame) -> DataFrame:
         "asset_class", "gap_to_target",
         F.when(gap < 0, "Below target").when(gap >= 0, "At or above target").alias("status"),
     )
+
+
+def availability_by_age_band(fact: DataFrame, *, years: int = 5, rate: str = RATE) -> DataFrame:
+    """Per band of `years` fleet ages: pooled availability and its signed gap to the whole fleet.
+
+    Vehicles without a model year form a band with NULL bounds.
+    """
+    bands = fact.groupBy((F.floor(F.col("fleet_age") / years) * years).cast("int").alias("age_from")).agg(
+        F.sum(rate).alias("_sum"), F.count(rate).alias("rated_n"), F.count(F.lit(1)).alias("fleet_n"))
+    # There are only as many bands as ages, so this window stays small.
+    fleet = Window.partitionBy()
+    pooled = F.try_divide(F.sum("_sum").over(fleet), F.sum("rated_n").over(fleet).cast("double"))
+    own = F.try_divide(F.col("_sum"), F.col("rated_n").cast("double"))
+    return bands.select(
+        "age_from", (F.col("age_from") + years - 1).alias("age_to"), own.alias("availability_rate"),
+        (own - pooled).alias("gap_to_fleet"), "rated_n", "fleet_n")
+
+
+def underutilization_by_specialized(fact: DataFrame) -> DataFrame:
+    """Per using division and specialized flag, over matched vehicles: count and underutilized share."""
+    matched = fact.where(F.col("UTILIZATION").isNotNull() & F.col("REF_USING_DIV").isNotNull())
+    per = matched.groupBy(C.normalize_name("REF_USING_DIV").alias("using_division"), "specialized_units").agg(
+        F.count(F.lit(1)).alias("vehicles_n"), F.count_if(F.col("UTILIZATION") == "Underutilized").alias("underutilized_n"))
+    return per.withColumn("underutilization_rate", F.col("underutilized_n") / F.col("vehicles_n"))

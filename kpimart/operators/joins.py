@@ -11,12 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kpimart import config
 from kpimart.functions import columns as C
-from kpimart.operators.sizing import stored_and_measured
 
 UNIT_KEY = "unit_key_int"
 
@@ -27,9 +26,6 @@ UTILIZATION_CARRY = {
     "REF_USING_DIV": "REF_USING_DIV",
 }
 
-# Number of shuffle buckets over which NULL-key rows are spread.
-NULL_KEY_SPREAD = 4096
-
 
 def stage_availability(df: DataFrame, reference_year: int = config.REFERENCE_YEAR) -> DataFrame:
     """All availability rows and columns, plus the integer unit key and signed age."""
@@ -44,37 +40,32 @@ def stage_utilization(df: DataFrame) -> DataFrame:
     return df.withColumn(UNIT_KEY, C.unit_key("UNIT_NO"))
 
 
-def _salt(df: DataFrame, key: str, spread_by: Sequence[str] | None) -> F.Column:
-    """0 for keyed rows; a deterministic bucket for NULL-key rows.
+def _join_key(df: DataFrame, key: str, spread_by: Sequence[str] | None) -> Column:
+    """The key, or for a NULL key a negative number that hashes the row.
 
-    The bucket hashes `spread_by` (by default the row id `_id` when present,
-    else every column), so a retried task puts each row in the same bucket.
+    Parsed unit numbers are never negative, so the stand-in matches nothing and
+    rows without a key are dealt over all shuffle partitions. The hash covers
+    `spread_by` (by default the row id `_id` when present, else every column),
+    so a retried task puts each row in the same place.
     """
     cols = list(spread_by) if spread_by else (["_id"] if "_id" in df.columns else df.columns)
-    return F.when(
-        F.col(key).isNull(),
-        F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(NULL_KEY_SPREAD)),
-    ).otherwise(F.lit(0)).cast("int")
+    return F.coalesce(F.col(key), -1 - F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(2**31)))
 
 
 def anchored_join(
     anchor: DataFrame, other: DataFrame, key: str, carry: Mapping[str, str],
     *, spread_by: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Left join keeping every anchor row, adding `carry` columns from `other`.
+    """Left join on a non-negative key, keeping every anchor row and adding `carry` columns.
 
     One output row per matching `other` row, or one row with NULLs; NULL keys
     never match. The output has the anchor's columns in order, then the carried
     columns under their new names.
     """
     right = other.where(F.col(key).isNotNull()).select(
-        F.col(key).alias("_right_key"),
-        F.lit(0).alias("_right_salt"),
-        *[F.col(src).alias(dst) for src, dst in carry.items()],
-    )
-    left = anchor.withColumn("_left_salt", _salt(anchor, key, spread_by))
-    cond = (left[key] == right["_right_key"]) & (left["_left_salt"] == right["_right_salt"])
-    joined = left.join(right, cond, "left")
+        F.col(key).alias("_right_key"), *[F.col(src).alias(dst) for src, dst in carry.items()])
+    left = anchor.withColumn("_left_key", _join_key(anchor, key, spread_by))
+    joined = left.join(right, left["_left_key"] == right["_right_key"], "left")
     return joined.select(*[left[c] for c in anchor.columns], *[right[d] for d in carry.values()])
 
 
@@ -82,11 +73,9 @@ def unmatched_rows(
     other: DataFrame, anchor: DataFrame, key: str, *, spread_by: Sequence[str] | None = None
 ) -> DataFrame:
     """Rows of `other` whose key is NULL or equals no anchor key (columns unchanged)."""
-    keys = anchor.where(F.col(key).isNotNull()).select(F.col(key).alias("_anchor_key"))
-    left = other.withColumn("_left_salt", _salt(other, key, spread_by))
-    right = keys.withColumn("_right_salt", F.lit(0))
-    cond = (left[key] == right["_anchor_key"]) & (left["_left_salt"] == right["_right_salt"])
-    return left.join(right, cond, "left_anti").select(*other.columns)
+    right = anchor.where(F.col(key).isNotNull()).select(F.col(key).alias("_anchor_key"))
+    left = other.withColumn("_left_key", _join_key(other, key, spread_by))
+    return left.join(right, left["_left_key"] == right["_anchor_key"], "left_anti").select(*other.columns)
 
 
 def role_keys(
@@ -99,17 +88,14 @@ def role_keys(
 ) -> DataFrame:
     """Resolve one dimension in several roles by normalised name.
 
-    `roles` maps a raw name column of the fact to the key column to add. The
-    dimension is stored once and broadcast only when measured small. A NULL or
+    `roles` maps a raw name column of the fact to the key column to add. A NULL or
     unknown name gives a NULL key; fact rows are never dropped or repeated
     (dimension names are unique).
     """
-    stored, small = stored_and_measured(dim)
     out = fact
     for name_col, key_col in roles.items():
         probe = f"_{key_col}_name"
-        lookup = stored.select(F.col(name).alias(probe), F.col(key).alias(key_col))
-        lookup = F.broadcast(lookup) if small else lookup
+        lookup = dim.select(F.col(name).alias(probe), F.col(key).alias(key_col))
         out = out.join(lookup, C.normalize_name(out[name_col]) == lookup[probe], "left").drop(probe)
     return out
 
@@ -124,15 +110,14 @@ def attach_targets(
 ) -> DataFrame:
     """Inner join to the class target lookup on the exact unit type.
 
-    Unknown and NULL types drop out. The lookup has one row per configured
-    class, so it is always broadcast.
+    Unknown and NULL types drop out.
     """
     lookup = targets.select(
         F.col("unit_type").alias("_target_type"),
         F.col("class_label").alias(label),
         F.col("target").alias(target),
     )
-    return df.join(F.broadcast(lookup), df[type_col] == lookup["_target_type"], "inner").drop("_target_type")
+    return df.join(lookup, df[type_col] == lookup["_target_type"], "inner").drop("_target_type")
 
 
 def join_by_role(
@@ -141,12 +126,7 @@ def join_by_role(
 ) -> DataFrame:
     """Inner join from a fact to a stored dimension through one role key."""
     lookup = dim.select(F.col(key).alias("_role_key"), F.col(name).alias(alias))
-    return fact.join(F.broadcast(lookup) if _is_small(dim) else lookup,
-                     fact[role_key] == lookup["_role_key"], "inner").drop("_role_key")
-
-
-def _is_small(dim: DataFrame, max_rows: int = config.BROADCAST_ROW_LIMIT) -> bool:
-    return dim.limit(max_rows + 1).count() <= max_rows
+    return fact.join(lookup, fact[role_key] == lookup["_role_key"], "inner").drop("_role_key")
 
 
 def vehicle_rows(availability: DataFrame, utilization: DataFrame,

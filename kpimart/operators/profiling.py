@@ -108,80 +108,52 @@ def domain_cardinality(
     return availability.agg(*[F.count_distinct(src).alias(alias) for alias, src in columns.items()])
 
 
-_INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 _FLOATING = (T.FloatType, T.DoubleType, T.DecimalType)
 
 
 def _as_text(c: Column, dtype: T.DataType) -> Column:
+    """Numbers in plain decimal notation, times to the second, everything else as Spark prints it."""
     if isinstance(dtype, T.TimestampNTZType | T.TimestampType):
         return C.ts_text(c)
+    if isinstance(dtype, _FLOATING):
+        return F.when(c.isNotNull(), F.regexp_replace(
+            F.format_string("%.18f", c.cast("double")), r"(\.\d+?)0+$", "$1"))
     return c.cast("string")
 
 
 def column_summary(
-    tables: Mapping[str, DataFrame], *, accuracy: int = config.QUANTILE_ACCURACY, rsd: float = 0.01
+    tables: Mapping[str, DataFrame], *, accuracy: int = config.QUANTILE_ACCURACY, sketch_bits: int = 14
 ) -> DataFrame:
     """One row per (table, column): type, range as text, approximate distinct count,
     mean, sample deviation, approximate quartiles, rows and NULL percentage.
 
-    Each table is scanned once: every row is unpivoted into one entry per
-    column (its text, integer or floating value) and aggregated per column, so
-    each column has one HyperLogLog++ and one quantile sketch per task and the
-    partial results merge across tasks. Means, deviations and quartiles exist
-    for numeric columns only; text ranges compare by code point, dates and
-    times in their ISO text order.
+    Each table is read once by one wide aggregation whose sketches merge across
+    tasks; its single row is then turned into one row per column. Means,
+    deviations and quartiles exist for numeric columns only. An empty table has
+    counts of 0 and no other figures.
     """
     frames = []
     for name, df in tables.items():
-        fields = df.schema.fields
-        entries = []
-        for i, f in enumerate(fields):
+        figures, rows = [F.count(F.lit(1)).alias("rows")], []
+        for i, f in enumerate(df.schema.fields):
             c = F.col(f"`{f.name}`")
-            integral = isinstance(f.dataType, _INTEGRAL)
-            floating = isinstance(f.dataType, _FLOATING)
-            entries.append(F.struct(
-                F.lit(i).alias("i"),
-                _as_text(c, f.dataType).alias("t"),
-                (c.cast("long") if integral else F.lit(None).cast("long")).alias("l"),
-                (c.cast("double") if floating else F.lit(None).cast("double")).alias("d"),
+            number = c.cast("double") if isinstance(f.dataType, _NUMERIC) else F.lit(None).cast("double")
+            figures += [
+                F.count(c).alias(f"n{i}"), F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}"),
+                F.hll_sketch_estimate(F.hll_sketch_agg(F.when(c.isNotNull(), F.xxhash64(c)), F.lit(sketch_bits))).alias(f"u{i}"),
+                F.avg(number).alias(f"avg{i}"), F.stddev_samp(number).alias(f"std{i}"),
+                F.percentile_approx(number, [0.25, 0.5, 0.75], accuracy).alias(f"q{i}"),
+            ]
+            rows.append(F.struct(
+                F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("column_type"),
+                _as_text(F.col(f"lo{i}"), f.dataType).alias("min"), _as_text(F.col(f"hi{i}"), f.dataType).alias("max"),
+                F.coalesce(f"u{i}", F.lit(0)).cast("long").alias("approx_unique"),
+                F.col(f"avg{i}").alias("avg"), F.col(f"std{i}").alias("std"),
+                *[F.col(f"q{i}")[k].alias(q) for k, q in enumerate(("q25", "q50", "q75"))],
+                F.col("rows").alias("count"),
+                F.try_divide(100.0 * (F.col("rows") - F.col(f"n{i}")), F.col("rows").cast("double")).alias("null_percentage"),
             ))
-        long = df.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
-        num = F.coalesce(F.col("l").cast("double"), F.col("d"))
-        stats = long.groupBy("i").agg(
-            F.count(F.lit(1)).alias("count"),
-            F.count("t").alias("_nn"),
-            F.min("t").alias("_tmin"), F.max("t").alias("_tmax"),
-            F.min("l").alias("_lmin"), F.max("l").alias("_lmax"),
-            F.min("d").alias("_dmin"), F.max("d").alias("_dmax"),
-            F.approx_count_distinct("t", rsd).alias("approx_unique"),
-            F.avg(num).alias("avg"),
-            F.stddev_samp(num).alias("std"),
-            F.percentile_approx(num, [0.25, 0.5, 0.75], accuracy).alias("_q"),
-        )
-        meta = df.sparkSession.createDataFrame(
-            [(i, f.name, f.dataType.simpleString(), isinstance(f.dataType, _INTEGRAL),
-              isinstance(f.dataType, _FLOATING)) for i, f in enumerate(fields)],
-            "i int, column_name string, column_type string, integral boolean, floating boolean",
-        )
-        joined = meta.join(stats, "i", "left")
-        numeric = F.col("integral") | F.col("floating")
-        frames.append(joined.select(
-            F.lit(name).alias("table_name"),
-            "column_name", "column_type",
-            F.when(F.col("integral"), F.col("_lmin").cast("string"))
-             .when(F.col("floating"), F.col("_dmin").cast("string")).otherwise(F.col("_tmin")).alias("min"),
-            F.when(F.col("integral"), F.col("_lmax").cast("string"))
-             .when(F.col("floating"), F.col("_dmax").cast("string")).otherwise(F.col("_tmax")).alias("max"),
-            "approx_unique",
-            F.when(numeric, F.col("avg")).alias("avg"),
-            F.when(numeric, F.col("std")).alias("std"),
-            F.when(numeric, F.col("_q")[0]).alias("q25"),
-            F.when(numeric, F.col("_q")[1]).alias("q50"),
-            F.when(numeric, F.col("_q")[2]).alias("q75"),
-            "count",
-            F.try_divide(100.0 * (F.col("count") - F.col("_nn")), F.col("count").cast("double"))
-            .alias("null_percentage"),
-        ))
+        frames.append(df.agg(*figures).select(F.explode(F.array(*rows)).alias("c")).select(F.lit(name).alias("table_name"), "c.*"))
     return _union(frames)
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from kpimart import config
 from kpimart.operators import dimensions, fleet_kpis, joins
 from kpimart.sources import tables
+from kpimart.sources.workspace import stored
 
 
 def _fact(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,18 +45,18 @@ def division_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def vehicle_fact(spark: SparkSession, folder: str) -> DataFrame:
-    """Every availability row anchored to utilization, with division keys."""
-    return joins.vehicle_fact(
+    """Write the fact as Parquet and return it: every availability row anchored to utilization, with division keys."""
+    return stored(joins.vehicle_fact(
         tables.availability(spark, folder), tables.utilization(spark, folder),
         division_dimension(spark, folder),
-    )
+    ), "vehicle-fact")
 
 
 def unmatched_utilization(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarantine: utilization rows that match no availability row."""
-    return joins.unmatched_rows(
+    """Write the utilization rows that match no availability row to a quarantine table and return it."""
+    return stored(joins.unmatched_rows(
         staged_utilization(spark, folder), staged_availability(spark, folder), joins.UNIT_KEY
-    )
+    ), "unmatched-utilization")
 
 
 def availability_by_class(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,3 +133,13 @@ def raw_underutilization_rate(spark: SparkSession, folder: str) -> DataFrame:
         F.try_divide(F.count_if(label == config.UNDERUTILIZED).cast("double"),
                      F.count(F.lit(1)).cast("double")).alias("underutilized_rate"),
     )
+
+
+def availability_by_age_band(spark: SparkSession, folder: str) -> DataFrame:
+    """Pooled availability per five-year age band against the fleet average, to find ageing segments."""
+    return fleet_kpis.availability_by_age_band(_fact(spark, folder))
+
+
+def underutilization_by_specialized(spark: SparkSession, folder: str) -> DataFrame:
+    """Underutilized share of specialized and of other vehicles, per using division."""
+    return fleet_kpis.underutilization_by_specialized(_fact(spark, folder))

@@ -1,7 +1,7 @@
 """Data-quality reports: contracts, gates, integrity checks and profiles.
 
 Each function reads the raw sources from `folder` and returns a small report
-DataFrame. The `*_enforced` variants run the report and raise `ContractError`
+DataFrame. With `enforce`, a check runs its report and raises `ContractError`
 naming every failure, for use as a gate inside a job.
 """
 
@@ -17,7 +17,7 @@ from kpimart.operators import checks, dimensions, ferry_kpis, joins, profiling,
 from kpimart.operators.combine import one_row
 from kpimart.plans import fleet
 from kpimart.sources import files, tables
-from kpimart.sources.workspace import fresh_folder
+from kpimart.sources.workspace import fresh_folder, stored
 
 # Declared columns of the raw sources: (column, kind, nullable).
 DECLARED_COLUMNS: dict[str, tuple[tuple[str, str, bool], ...]] = {
@@ -44,29 +44,37 @@ VALUE_SETS = {
 }
 
 
-def schema_contract_check(spark: SparkSession, folder: str) -> DataFrame:
+def _gate(report: DataFrame, enforce: bool, subject: list[str], what: str) -> DataFrame:
+    return checks.enforce(report, subject, what) if enforce else report
+
+
+def schema_contract_check(spark: SparkSession, folder: str, *, enforce: bool = False) -> DataFrame:
     """Declared columns of each source: present, of the declared kind, non-NULL if required."""
-    return checks.schema_contract(tables.read_sources(spark, folder), DECLARED_COLUMNS)
+    report = checks.schema_contract(tables.read_sources(spark, folder), DECLARED_COLUMNS)
+    return _gate(report, enforce, ["table_name", "column_name"], "schema contract")
 
 
-def range_contract_check(spark: SparkSession, folder: str) -> DataFrame:
+def range_contract_check(spark: SparkSession, folder: str, *, enforce: bool = False) -> DataFrame:
     """Non-NULL availability rates lie in [0, 1]."""
-    return checks.range_contract(tables.availability(spark, folder), "AVAILABILITY_YTD", 0.0, 1.0)
+    report = checks.range_contract(tables.availability(spark, folder), "AVAILABILITY_YTD", 0.0, 1.0)
+    return _gate(report, enforce, ["out_of_range_n"], "availability range: rows outside")
 
 
-def value_set_contract_check(spark: SparkSession, folder: str) -> DataFrame:
+def value_set_contract_check(spark: SparkSession, folder: str, *, enforce: bool = False) -> DataFrame:
     """Utilization labels and specialized flags lie in their closed sets."""
-    return checks.value_set_contract(tables.utilization(spark, folder), VALUE_SETS)
+    report = checks.value_set_contract(tables.utilization(spark, folder), VALUE_SETS)
+    return _gate(report, enforce, ["column_name"], "value-set contract")
 
 
 def row_count_gate(spark: SparkSession, folder: str, expected: Mapping[str, int]) -> DataFrame:
-    """Each source table against its expected row count."""
-    return checks.row_count_gate(tables.read_sources(spark, folder), expected)
+    """Each source table's row count; raises and names every table whose count is not the expected one."""
+    report = checks.row_count_gate(tables.read_sources(spark, folder), expected)
+    return checks.enforce(report, ["table_name"], "row-count gate")
 
 
-def row_count_gate_enforced(spark: SparkSession, folder: str, expected: Mapping[str, int]) -> DataFrame:
-    """The gate, raising and naming every table whose count differs."""
-    return checks.enforce(row_count_gate(spark, folder, expected), ["table_name"], "row-count gate")
+def calendar_gap_check(spark: SparkSession, folder: str) -> DataFrame:
+    """The date dimension has every day once and covers every dated ferry row."""
+    return checks.calendar_gaps(dimensions.date_spine(spark), tables.ferry(spark, folder))
 
 
 def fact_unique_key_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,10 +110,16 @@ def period_coverage_check(spark: SparkSession, folder: str) -> DataFrame:
     return checks.period_coverage(f, ferry_kpis.year_over_year(f), config.COMPLETE_YEARS)
 
 
-def kpi_scorecard(spark: SparkSession, folder: str) -> DataFrame:
-    """The one-row scorecard of headline fleet and ferry figures."""
+def kpi_scorecard(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the scorecard of headline fleet and ferry figures as one JSON document and return its row.
+
+    The joined vehicle columns are written once and every figure reads that copy.
+    """
     fact = joins.vehicle_rows(tables.availability(spark, folder), tables.utilization(spark, folder))
-    return scorecard.kpi_scorecard(fact, dimensions.class_targets(spark), tables.ferry(spark, folder))
+    needed = stored(fact.select("UNIT_NO", "UNIT_TYPE", "AVAILABILITY_YTD", "UTILIZATION"), "scorecard-fact")
+    card = stored(scorecard.kpi_scorecard(needed, dimensions.class_targets(spark), tables.ferry(spark, folder)), "scorecard")
+    files.write_json_document(card, out or fresh_folder(spark, "scorecard-document"))
+    return card
 
 
 def kpi_invariant_check(spark: SparkSession, folder: str, expected_max_sales: int) -> DataFrame:
@@ -123,8 +137,7 @@ def snapshot_drift_check(spark: SparkSession, folder: str, snapshot: str | None
     if snapshot is None:
         snapshot = fresh_folder(spark, "scorecard-snapshot")
         files.write_json_document(live, snapshot)
-    stored = files.read_json_document(spark, snapshot, live.schema)
-    return scorecard.drift(stored, live)
+    return scorecard.drift(files.read_json_document(spark, snapshot, live.schema), live)
 
 
 def source_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -260,7 +273,4 @@ def source_profile_validate(spark: SparkSession, folder: str, *, enforce: bool =
     out = fresh_folder(spark, "source-profile")
     files.write_json_document(profile_report(spark, folder), f"{out}/profile")
     files.write_parquet(report, f"{out}/validation")
-    stored = spark.read.parquet(f"{out}/validation")
-    if enforce:
-        checks.enforce(stored, ["table_name", "rule"], "source validation")
-    return stored
+    return _gate(spark.read.parquet(f"{out}/validation"), enforce, ["table_name", "rule"], "source validation")

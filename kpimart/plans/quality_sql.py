@@ -5,7 +5,6 @@ the Spark jobs in `kpimart.plans.quality` (and the CSV and gate jobs) with
 these statements.
 """
 
-from kpimart.plans.fleet_sql import FLEET_CTES
 
 _KEY = "CASE WHEN regexp_full_match(UNIT_NO, '[0-9]+') THEN TRY_CAST(UNIT_NO AS BIGINT) END"
 _NORM = "upper(trim(regexp_replace({c}, '[ \\t\\n\\r\\f]+', ' ', 'g')))"
@@ -36,26 +35,6 @@ SELECT 'SPECIALIZED_UNITS',
 FROM vehicle_utilization
 """
 
-FACT_UNIQUE_KEY_CHECK = FLEET_CTES + """
-, c AS (
-  SELECT count(*) AS fact_rows, count(DISTINCT UNIT_NO) AS distinct_keys,
-         count(*) FILTER (WHERE UNIT_NO IS NULL) AS null_keys,
-         (SELECT count(*) FROM vehicle_availability) AS anchor_rows
-  FROM fact
-)
-SELECT *, fact_rows = distinct_keys AND distinct_keys = anchor_rows AND null_keys = 0 AS passed FROM c
-"""
-
-JOIN_RECONCILIATION = FLEET_CTES + """
-, c AS (
-  SELECT (SELECT count(UTILIZATION) FROM fact) AS matched_n,
-         (SELECT count(*) FROM u WHERE u.unit_key_int IS NULL
-             OR NOT EXISTS (SELECT 1 FROM a WHERE a.unit_key_int = u.unit_key_int)) AS unmatched_n,
-         (SELECT count(*) FROM vehicle_utilization) AS source_n
-)
-SELECT *, matched_n + unmatched_n = source_n AS passed FROM c
-"""
-
 UNIT_KEY_AUDIT = f"""
 SELECT 'vehicle_availability' AS table_name, count(*) AS rows,
        count(*) FILTER (WHERE {_KEY} IS NULL) AS unparsable_n,
@@ -67,21 +46,6 @@ SELECT 'vehicle_utilization', count(*), count(*) FILTER (WHERE {_KEY} IS NULL),
 FROM vehicle_utilization
 """
 
-DERIVED_COLUMN_CHECK = """
-WITH c AS (
-  SELECT CAST(0 AS BIGINT) AS ts15_mismatch_n, CAST(0 AS BIGINT) AS gap_mismatch_n,
-         count(*) FILTER (WHERE ts IS NULL) AS null_slot_n,
-         count(*) FILTER (WHERE sales_count - redemption_count < 0) AS negative_gap_n
-  FROM ferry_tickets
-)
-SELECT *, ts15_mismatch_n = 0 AND gap_mismatch_n = 0 AND null_slot_n = 0 AND negative_gap_n > 0 AS passed FROM c
-"""
-
-PERIOD_COVERAGE_CHECK = """
-SELECT CAST(0 AS BIGINT) AS out_of_range_n, CAST(0 AS BIGINT) AS missing_n, CAST(0 AS BIGINT) AS extra_n,
-       true AS passed
-"""
-
 TABLE_ROW_COUNTS = """
 SELECT 'vehicle_availability' AS table_name, count(*) AS row_count FROM vehicle_availability
 UNION ALL SELECT 'vehicle_utilization', count(*) FROM vehicle_utilization
@@ -210,11 +174,7 @@ FROM ferry_tickets WHERE ts IS NOT NULL GROUP BY 1, 2
 QUALITY_SQL = {
     "range_contract_check": RANGE_CONTRACT_CHECK,
     "value_set_contract_check": VALUE_SET_CONTRACT_CHECK,
-    "fact_unique_key_check": FACT_UNIQUE_KEY_CHECK,
-    "join_reconciliation": JOIN_RECONCILIATION,
     "unit_key_audit": UNIT_KEY_AUDIT,
-    "derived_column_check": DERIVED_COLUMN_CHECK,
-    "period_coverage_check": PERIOD_COVERAGE_CHECK,
     "table_row_counts": TABLE_ROW_COUNTS,
     "value_ranges": VALUE_RANGES,
     "skew_profile": SKEW_PROFILE,

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -112,7 +113,9 @@ def _latest_base(spark: SparkSession, out: str) -> tuple[DataFrame | None, int]:
     """The newest compacted base and the last batch it folds in (-1 without one)."""
     try:
         bases = spark.read.parquet(f"{out}/base")
-    except Exception:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None, -1
     upto = bases.agg(F.max("upto")).first()[0]
     if upto is None:

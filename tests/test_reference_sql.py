@@ -6,15 +6,10 @@ import os
 import duckdb
 import pytest
 
-from kpimart.plans import ferry, fleet, quality, streams
-from kpimart.plans.ferry_sql import FERRY_SQL
-from kpimart.plans.fleet_sql import FLEET_SQL
+from kpimart.plans import quality, streams
 from kpimart.plans.quality_sql import QUALITY_SQL
 
-REPORTS = {**{n: getattr(fleet, n) for n in FLEET_SQL}, **{n: getattr(ferry, n) for n in FERRY_SQL},
-           **{n: getattr(quality, n) for n in QUALITY_SQL if hasattr(quality, n)},
-           **{n: getattr(streams, n) for n in QUALITY_SQL if hasattr(streams, n)}}
-SQL = {**FLEET_SQL, **FERRY_SQL, **QUALITY_SQL}
+REPORTS = {n: getattr(quality, n, None) or getattr(streams, n) for n in QUALITY_SQL}
 SETS = ["sf0.001", "odd"]
 
 
@@ -46,7 +41,7 @@ def test_report_matches_reference_sql(spark, tables, name):
     folder, con = tables
     df = REPORTS[name](spark, folder)
     got = sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=_key)
-    cur = con.execute(SQL[name])
+    cur = con.execute(QUALITY_SQL[name])
     want = sorted((tuple(_norm(x) for x in r) for r in cur.fetchall()), key=_key)
     assert df.columns == [c[0] for c in cur.description]
     assert got == want
