@@ -46,7 +46,7 @@ def test_approximate_quantiles_are_near_the_exact_ones(spark):
     per_terminal = ferry_kpis.quantiles_by_terminal(rows).first()
     assert per_terminal.n == 1001
     assert all(abs(got - want) <= 10 for got, want in zip(per_terminal[2:], (100, 500, 900, 990)))
-    assert abs(ferry_kpis.approx_median(rows).first()[0] - 500) <= 10
+    assert abs(ferry_kpis.approx_median(rows).first().approx_median - 500) <= 10
 
 
 def test_peak_days_rank_ties_and_average_all_days(spark):
