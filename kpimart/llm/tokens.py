@@ -47,6 +47,7 @@ class SpacedEncoder(dict):
         self.limit = limit
         self.model = self.tokenizer.model
         self.signs: dict[str, bytes] = {}
+        self.line_starts: dict[str, bytes] = {}
         self.keeps_spaces = self._full(" a") != self._full("a")
         self.plain_words = True
         self.plain_words = all(self[w] == np.array(self._full(" " + w), "<u4").tobytes() for w in _PROBES)
@@ -60,9 +61,22 @@ class SpacedEncoder(dict):
         shown = run.encode().decode("latin-1").translate(_BYTES)
         return np.array([t.id for t in self.model.tokenize(shown)], "<u4").tobytes()
 
+    def _line_start(self, piece: str) -> bytes:
+        """Ids of a word that follows a line break instead of a space, the break included."""
+        if not self.keeps_spaces:
+            return self[piece]
+        if piece not in self.line_starts:
+            if len(self.line_starts) >= self.limit // 4:
+                self.line_starts.clear()
+            self.line_starts[piece] = np.array(self._full("\n" + piece), "<u4").tobytes()
+        return self.line_starts[piece]
+
     def _piece(self, piece: str) -> bytes:
         found = _WORD.fullmatch(piece) if self.plain_words else None
         if not found:
+            before, line_end, after = piece.partition("\n")
+            if line_end and self.plain_words and _WORD.fullmatch(before) and _WORD.fullmatch(after):
+                return self[before] + self._line_start(after)
             return np.array(self._full(" " + piece), "<u4").tobytes()
         word, signs = found.groups()
         if signs:
