@@ -3,8 +3,12 @@
 A word after another scores count(pair) / count(first word); a pair that no
 other document holds backs off to `ALPHA` times the word's share of all words.
 The counts cover every document, and each document is scored without its own
-share of them, so no text vouches for itself. Everything after the explosion of
-texts into distinct word pairs is joins and sums.
+share of them, so no text vouches for itself.
+
+Documents are taken a block at a time. A block asks for each of its distinct
+n-grams once, however many documents hold it, so a phrase that is everywhere
+costs one entry per block. The n-grams are divided by hash into buckets that
+are summed apart, and the sums are joined back to the blocks.
 """
 
 from __future__ import annotations
@@ -20,36 +24,114 @@ from kpimart.llm.shingles import mix, word_hashes
 from kpimart.sources.workspace import stored
 
 ALPHA = 0.4
+#: A block is closed once it has this many words; only a longer document makes a longer block.
+BLOCK_WORDS = 1 << 20
+#: Words of the corpus per bucket of n-grams, which bounds what a task holds.
+BUCKET_WORDS = 1 << 21
 _START = np.uint64(1)
-PAIRS = "doc_id long, pair long, first long, word long, times int, first_times int, word_times int"
-_PAIRS = pa.schema([(n, pa.int64()) for n in ("doc_id", "pair", "first", "word")]
-                   + [(n, pa.int32()) for n in ("times", "first_times", "word_times")])
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+_AS_FIRST, _AS_WORD = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
+BLOCKS = "doc_ids binary, lengths binary, vocabulary binary, words binary, words_n long"
+GRAMS = "block long, bucket long, grams binary, times binary"
+SUMS = "block long, bucket long, sums binary"
+SCORES = "doc_id long, words_n long, total double"
 
 
-def _occurrences(values: np.ndarray) -> np.ndarray:
-    _, place, counts = np.unique(values, return_inverse=True, return_counts=True)
-    return counts[place]
+def _row(schema: str, *values: object) -> pa.RecordBatch:
+    types = {"binary": pa.binary(), "long": pa.int64()}
+    named = [column.split() for column in schema.split(", ")]
+    return pa.RecordBatch.from_arrays([pa.array([v], types[kind]) for v, (_, kind) in zip(values, named)], [name for name, _ in named])
 
 
-def word_pairs(texts: DataFrame) -> DataFrame:
-    """The distinct word pairs of each document, with how often it holds them and their words.
+def word_blocks(texts: DataFrame) -> DataFrame:
+    """Blocks of documents as numbers into the block's own vocabulary, whose number 0 is the start mark."""
 
-    The first word of a text follows a start mark.
-    """
+    def closed(doc_ids: list[int], hashes: list[np.ndarray]) -> pa.RecordBatch:
+        vocabulary, words = np.unique(np.concatenate(hashes), return_inverse=True)
+        return _row(BLOCKS, np.array(doc_ids, np.int64).tobytes(), np.array([len(h) for h in hashes], np.int64).tobytes(),
+                    np.concatenate([[_START], vocabulary]).tobytes(), (words + 1).astype(np.int32).tobytes(), len(words))
 
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        doc_ids, hashes, size = [], [], 0
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                words = word_hashes(text)
-                if not len(words):
-                    continue
-                first = np.concatenate([[_START], words[:-1]])
-                pairs, place, times = np.unique(mix(first * np.uint64(0x9E3779B97F4A7C15) ^ words), return_index=True, return_counts=True)
-                columns = (np.full(len(pairs), doc_id), pairs.view(np.int64), first[place].view(np.int64), words[place].view(np.int64),
-                           times, _occurrences(first)[place], _occurrences(words)[place])
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _PAIRS.types)], schema=_PAIRS)
+            for doc_id, text in zip(batch.column(0), batch.column(1)):
+                doc_ids.append(doc_id.as_py())
+                hashes.append(word_hashes(text.as_py()))
+                size += len(hashes[-1])
+                if size >= BLOCK_WORDS:
+                    yield closed(doc_ids, hashes)
+                    doc_ids, hashes, size = [], [], 0
+        if doc_ids:
+            yield closed(doc_ids, hashes)
+
+    return texts.mapInArrow(build, BLOCKS)
+
+
+class Block:
+    """The word pairs of a block, and all its n-grams in the order of their buckets."""
+
+    def __init__(self, row: dict[str, bytes], buckets: int):
+        self.doc_ids, self.lengths = np.frombuffer(row["doc_ids"], np.int64), np.frombuffer(row["lengths"], np.int64)
+        vocabulary = np.frombuffer(row["vocabulary"], np.uint64)
+        self.word = np.frombuffer(row["words"], np.int32).astype(np.int64)
+        self.size = len(vocabulary)
+        self.first = np.concatenate([[0], self.word[:-1]])[:len(self.word)]
+        begins = np.cumsum(self.lengths) - self.lengths
+        self.first[begins[self.lengths > 0]] = 0
+        pairs, self.pair, times = np.unique(self.first * self.size + self.word, return_inverse=True, return_counts=True)
+        first, word = np.divmod(pairs, self.size)
+        grams = np.concatenate([
+            mix(mix(vocabulary[first] * _BASE) ^ vocabulary[word]), mix(vocabulary ^ _AS_FIRST), mix(vocabulary ^ _AS_WORD)])
+        times = np.concatenate([times, np.bincount(self.first, minlength=self.size), np.bincount(self.word, minlength=self.size)])
+        bucket = (grams % np.uint64(buckets)).astype(np.int64)
+        self.order = np.argsort(bucket, kind="stable")
+        self.grams, self.times, self.bucket = grams[self.order], times[self.order], bucket[self.order]
+
+    def scores(self, sums: np.ndarray, total: int, alpha: float) -> np.ndarray:
+        """The sum of the logarithms of each document's word scores; `sums` follow the order of the n-grams."""
+        counts = np.empty(len(sums), np.int64)
+        counts[self.order] = sums
+        pairs_n = len(counts) - 2 * self.size
+        document = np.repeat(np.arange(len(self.lengths)), self.lengths)
+
+        def elsewhere(gram: np.ndarray, known: np.ndarray) -> np.ndarray:
+            """For each word of the block, how often other documents hold its n-gram."""
+            _, place, own = np.unique(document * len(known) + gram, return_inverse=True, return_counts=True)
+            return known[gram] - own[place]
+
+        pair = elsewhere(self.pair, counts[:pairs_n])
+        first = elsewhere(self.first, counts[pairs_n:pairs_n + self.size])
+        word = elsewhere(self.word, counts[pairs_n + self.size:])
+        share = np.where(pair > 0, pair / np.maximum(first, 1), alpha * np.maximum(word, 1) / max(total, 1))
+        return np.bincount(document, np.log(share), len(self.lengths))
+
+
+def asked_grams(blocks: DataFrame, buckets: int) -> DataFrame:
+    """The distinct n-grams of each block with their counts there, one row per bucket."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                block = Block(row, buckets)
+                used, begins = np.unique(block.bucket, return_index=True)
+                for bucket, begin, end in zip(used.tolist(), begins, [*begins[1:], len(block.grams)]):
+                    yield _row(GRAMS, row["block"], bucket, block.grams[begin:end].tobytes(), block.times[begin:end].astype(np.int32).tobytes())
+
+    return blocks.mapInArrow(ask, GRAMS)
+
+
+def corpus_sums(grams: DataFrame) -> DataFrame:
+    """For each row of `grams`, how often the corpus holds each of its n-grams."""
+
+    def add(rows: pa.Table) -> pa.Table:
+        asked = [np.frombuffer(g, np.uint64) for g in rows["grams"].to_pylist()]
+        times = np.concatenate([np.frombuffer(t, np.int32) for t in rows["times"].to_pylist()])
+        _, place = np.unique(np.concatenate(asked), return_inverse=True)
+        sums = np.bincount(place, times).astype(np.int64)[place]
+        parts = np.split(sums, np.cumsum([len(a) for a in asked])[:-1])
+        return pa.table([rows["block"], rows["bucket"], pa.array([p.tobytes() for p in parts], pa.binary())], ["block", "bucket", "sums"])
 
-    return texts.mapInArrow(explode, PAIRS)
+    return grams.groupBy("bucket").applyInArrow(add, SUMS)
 
 
 def backoff_scores(docs: DataFrame, alpha: float = ALPHA) -> DataFrame:
@@ -57,25 +139,25 @@ def backoff_scores(docs: DataFrame, alpha: float = ALPHA) -> DataFrame:
 
     docs: columns doc_id and text; others are ignored. A word that only this
     document holds counts as seen once. Null and empty texts have no words and
-    a null score, as have documents with a null doc_id; rows that share a
-    doc_id are scored together. An empty table gives no rows.
+    a null score, as have documents with a null doc_id, which share one row;
+    rows that share a doc_id are scored apart and averaged over their words. An
+    empty table gives no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    pairs = word_pairs(texts.where("doc_id is not null"))
-    words = stored(pairs.groupBy("word").agg(F.sum("times").alias("n")), "word-counts")
-    firsts = pairs.groupBy("first").agg(F.sum("times").alias("first_n"))
-    total = words.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    # Pairs within one document always back off, so their counts are not needed.
-    counts = pairs.groupBy("pair").agg(F.sum("times").alias("pair_n"), F.count(F.lit(1)).alias("docs_n"), F.first("first").alias("first"))
-    counts = stored(counts.where("docs_n > 1").join(firsts, "first").select("pair", "pair_n", "first_n"), "pair-counts")
-    known = F.log((F.col("pair_n") - F.col("times")) / (F.col("first_n") - F.col("first_times")))
-    looked_up = stored(pairs.join(counts, "pair", "left").select(
-        "doc_id", "times", F.when(F.col("pair_n") > F.col("times"), known).alias("score"),
-        F.when(F.col("pair_n") > F.col("times"), None).otherwise(F.col("word")).alias("word"), "word_times"), "pair-scores")
-    seen = F.greatest(F.col("n") - F.col("word_times"), F.lit(1))
-    backed = looked_up.where("word is not null").join(words, "word").select(
-        "doc_id", "times", F.log(F.lit(alpha) * seen / F.lit(max(total, 1))).alias("score"))
-    scored = looked_up.where("word is null").select("doc_id", "times", "score").union(backed).groupBy("doc_id").agg(
-        F.sum("times").alias("words_n"), (F.sum(F.col("times") * F.col("score")) / F.sum("times")).alias("score"))
-    return texts.select("doc_id").distinct().join(scored, "doc_id", "left").select(
-        "doc_id", F.coalesce("words_n", F.lit(0)).alias("words_n"), "score")
+    # Written once, so that a block keeps its number when a task is repeated.
+    blocks = stored(word_blocks(texts.where("doc_id is not null")).withColumn("block", F.monotonically_increasing_id()), "word-blocks")
+    total = blocks.agg(F.coalesce(F.sum("words_n"), F.lit(0))).first()[0]
+    buckets = total // BUCKET_WORDS + 1
+    sums = corpus_sums(asked_grams(blocks, buckets))
+
+    def score(block: pa.Table, sums: pa.Table) -> pa.Table:
+        asked = Block(block.to_pylist()[0], buckets)
+        answers = b"".join(sums.sort_by("bucket")["sums"].to_pylist())
+        scores = asked.scores(np.frombuffer(answers, np.int64), total, alpha)
+        return pa.table([asked.doc_ids, asked.lengths, scores], ["doc_id", "words_n", "total"])
+
+    scored = blocks.groupBy("block").cogroup(sums.groupBy("block")).applyInArrow(score, SCORES)
+    unnamed = texts.where("doc_id is null").select("doc_id", F.lit(0).cast("long").alias("words_n"), F.lit(0.0).alias("total"))
+    return scored.union(unnamed).groupBy("doc_id").agg(
+        F.sum("words_n").alias("words_n"), F.sum("total").alias("total")
+    ).select("doc_id", "words_n", F.when(F.col("words_n") > 0, F.col("total") / F.col("words_n")).alias("score"))
