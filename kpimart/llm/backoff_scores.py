@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +29,8 @@ ALPHA = 0.4
 BLOCK_WORDS = 1 << 20
 #: Words of the corpus per bucket of n-grams, which bounds what a task holds.
 BUCKET_WORDS = 1 << 21
+#: Bits that tell the n-grams of one bucket apart; with a bucket's bounded size, two clash once in 10^7 n-grams.
+_GRAM_BITS = np.uint64((1 << 48) - 1)
 _START = np.uint64(1)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _AS_FIRST, _AS_WORD = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
@@ -43,13 +46,26 @@ def _row(schema: str, *values: object) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([v], types[kind]) for v, (_, kind) in zip(values, named)], [name for name, _ in named])
 
 
+def packed(values: np.ndarray) -> bytes:
+    """Compressed byte planes: small numbers and sorted differences share their high bytes."""
+    return zstandard.ZstdCompressor(level=1).compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes())
+
+
+def unpacked(data: bytes, dtype: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8)
+    return np.ascontiguousarray(planes.reshape(np.dtype(dtype).itemsize, -1).T).view(dtype).reshape(-1)
+
+
 def word_blocks(texts: DataFrame) -> DataFrame:
     """Blocks of documents as numbers into the block's own vocabulary, whose number 0 is the start mark."""
 
     def closed(doc_ids: list[int], hashes: list[np.ndarray]) -> pa.RecordBatch:
-        vocabulary, words = np.unique(np.concatenate(hashes), return_inverse=True)
-        return _row(BLOCKS, np.array(doc_ids, np.int64).tobytes(), np.array([len(h) for h in hashes], np.int64).tobytes(),
-                    np.concatenate([[_START], vocabulary]).tobytes(), (words + 1).astype(np.int32).tobytes(), len(words))
+        vocabulary, words, times = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
+        often = np.argsort(-times, kind="stable")  # small numbers for frequent words
+        number = np.empty(len(often), np.int32)
+        number[often] = np.arange(1, len(often) + 1)
+        return _row(BLOCKS, packed(np.array(doc_ids, np.int64)), packed(np.array([len(h) for h in hashes], np.int64)),
+                    packed(np.concatenate([[_START], vocabulary[often]])), packed(number[words]), len(words))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         doc_ids, hashes, size = [], [], 0
@@ -71,9 +87,9 @@ class Block:
     """The word pairs of a block, and all its n-grams in the order of their buckets."""
 
     def __init__(self, row: dict[str, bytes], buckets: int):
-        self.doc_ids, self.lengths = np.frombuffer(row["doc_ids"], np.int64), np.frombuffer(row["lengths"], np.int64)
-        vocabulary = np.frombuffer(row["vocabulary"], np.uint64)
-        self.word = np.frombuffer(row["words"], np.int32).astype(np.int64)
+        self.doc_ids, self.lengths = unpacked(row["doc_ids"], np.int64), unpacked(row["lengths"], np.int64)
+        vocabulary = unpacked(row["vocabulary"], np.uint64)
+        self.word = unpacked(row["words"], np.int32).astype(np.int64)
         self.size = len(vocabulary)
         self.first = np.concatenate([[0], self.word[:-1]])[:len(self.word)]
         begins = np.cumsum(self.lengths) - self.lengths
@@ -83,9 +99,10 @@ class Block:
         grams = np.concatenate([
             mix(mix(vocabulary[first] * _BASE) ^ vocabulary[word]), mix(vocabulary ^ _AS_FIRST), mix(vocabulary ^ _AS_WORD)])
         times = np.concatenate([times, np.bincount(self.first, minlength=self.size), np.bincount(self.word, minlength=self.size)])
-        bucket = (grams % np.uint64(buckets)).astype(np.int64)
-        self.order = np.argsort(bucket, kind="stable")
-        self.grams, self.times, self.bucket = grams[self.order], times[self.order], bucket[self.order]
+        grams, bucket = np.divmod(grams, np.uint64(buckets))
+        grams &= _GRAM_BITS
+        self.order = np.lexsort((grams, bucket))
+        self.grams, self.times, self.bucket = grams[self.order], times[self.order], bucket[self.order].astype(np.int64)
 
     def scores(self, sums: np.ndarray, total: int, alpha: float) -> np.ndarray:
         """The sum of the logarithms of each document's word scores; `sums` follow the order of the n-grams."""
@@ -103,7 +120,7 @@ class Block:
         first = elsewhere(self.first, counts[pairs_n:pairs_n + self.size])
         word = elsewhere(self.word, counts[pairs_n + self.size:])
         share = np.where(pair > 0, pair / np.maximum(first, 1), alpha * np.maximum(word, 1) / max(total, 1))
-        return np.bincount(document, np.log(share), len(self.lengths))
+        return np.bincount(document, np.log(share), len(self.lengths)).astype(float)  # whole numbers if there are no words
 
 
 def asked_grams(blocks: DataFrame, buckets: int) -> DataFrame:
@@ -115,7 +132,7 @@ def asked_grams(blocks: DataFrame, buckets: int) -> DataFrame:
                 block = Block(row, buckets)
                 used, begins = np.unique(block.bucket, return_index=True)
                 for bucket, begin, end in zip(used.tolist(), begins, [*begins[1:], len(block.grams)]):
-                    yield _row(GRAMS, row["block"], bucket, block.grams[begin:end].tobytes(), block.times[begin:end].astype(np.int32).tobytes())
+                    yield _row(GRAMS, row["block"], bucket, packed(np.diff(block.grams[begin:end], prepend=np.uint64(0))), packed(block.times[begin:end].astype(np.int32)))
 
     return blocks.mapInArrow(ask, GRAMS)
 
@@ -124,12 +141,12 @@ def corpus_sums(grams: DataFrame) -> DataFrame:
     """For each row of `grams`, how often the corpus holds each of its n-grams."""
 
     def add(rows: pa.Table) -> pa.Table:
-        asked = [np.frombuffer(g, np.uint64) for g in rows["grams"].to_pylist()]
-        times = np.concatenate([np.frombuffer(t, np.int32) for t in rows["times"].to_pylist()])
+        asked = [np.cumsum(unpacked(g, np.uint64), dtype=np.uint64) for g in rows["grams"].to_pylist()]
+        times = np.concatenate([unpacked(t, np.int32) for t in rows["times"].to_pylist()])
         _, place = np.unique(np.concatenate(asked), return_inverse=True)
         sums = np.bincount(place, times).astype(np.int64)[place]
         parts = np.split(sums, np.cumsum([len(a) for a in asked])[:-1])
-        return pa.table([rows["block"], rows["bucket"], pa.array([p.tobytes() for p in parts], pa.binary())], ["block", "bucket", "sums"])
+        return pa.table([rows["block"], rows["bucket"], pa.array([packed(p) for p in parts], pa.binary())], ["block", "bucket", "sums"])
 
     return grams.groupBy("bucket").applyInArrow(add, SUMS)
 
@@ -152,8 +169,8 @@ def backoff_scores(docs: DataFrame, alpha: float = ALPHA) -> DataFrame:
 
     def score(block: pa.Table, sums: pa.Table) -> pa.Table:
         asked = Block(block.to_pylist()[0], buckets)
-        answers = b"".join(sums.sort_by("bucket")["sums"].to_pylist())
-        scores = asked.scores(np.frombuffer(answers, np.int64), total, alpha)
+        answers = np.concatenate([unpacked(s, np.int64) for s in sums.sort_by("bucket")["sums"].to_pylist()])
+        scores = asked.scores(answers, total, alpha)
         return pa.table([asked.doc_ids, asked.lengths, scores], ["doc_id", "words_n", "total"])
 
     scored = blocks.groupBy("block").cogroup(sums.groupBy("block")).applyInArrow(score, SCORES)
