@@ -32,7 +32,7 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
         small = _least_neighbour(large)
         tied = small.where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         after = stored(tied.union(small.select("u", F.col("m").alias("v"))).distinct(), "edges")
-        if after.exceptAll(stars).isEmpty():
+        if after.count() == stars.count() and after.exceptAll(stars).isEmpty():
             break
         stars = after
     return stars.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
