@@ -24,6 +24,8 @@ from kpimart.sources.workspace import stored
 BANDS, ROWS = 12, 4
 #: Document frequencies are kept in this many cells, so their table has one size for any corpus.
 CELLS = 1 << 18
+#: Sketches of texts with a similarity of 0.8 agree in less than this share about 3 times in 10,000.
+LIKELY = 0.6
 _CELL_BITS = np.uint64(64 - 18)
 _SEEDS = mix(np.arange(1, 2 * BANDS * ROWS + 1, dtype=np.uint64)).reshape(2, -1, 1)
 
@@ -36,9 +38,11 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
 def rarity(texts: DataFrame) -> np.ndarray:
     """The inverse document frequency of each shingle cell, over all texts.
 
-    A shingle's cell also counts the other shingles hashed there, in proportion
-    to the corpus, so rare shingles have nearly one weight and common passages
-    weigh less, alike at every corpus size.
+    It is smoothed by the number of texts: the weight depends on the share of
+    texts that hold a shingle, alike at every corpus size, and a shingle of every
+    text still has over half the weight of a unique one. Without that, a large
+    group of near copies would make its own common text worthless and pull its
+    members apart. A cell also counts the other shingles hashed there.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,7 +59,7 @@ def rarity(texts: DataFrame) -> np.ndarray:
     table = counts.toArrow()  # CELLS + 1 rows at most
     docs_n = np.zeros(CELLS + 1)
     docs_n[table["cell"].to_numpy()] = table["docs_n"].to_numpy()
-    return np.log1p((docs_n[CELLS] + 1) / (docs_n[:CELLS] + 1)).astype(np.float32)
+    return np.log1p((docs_n[CELLS] + 1) / (docs_n[:CELLS] + docs_n[CELLS] + 1)).astype(np.float32)
 
 
 def weighted_shingles(text: str, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -131,40 +135,97 @@ def sketches(texts: DataFrame, idf: np.ndarray) -> DataFrame:
         draw, "doc_id long, digest binary, bands array<long>, sketch array<int>")
 
 
-def candidate_pairs(texts: DataFrame, *, passes: int = 3, likely: float = 0.6, sure: float = 0.85) -> DataFrame:
+def alike(pairs: DataFrame, texts: DataFrame, likely: float) -> DataFrame:
+    """The pairs (doc_id, leader) whose sketches agree in a share `agree` of at least `likely`."""
+    sketch = texts.select("doc_id", "sketch")
+    agree = F.size(F.filter(F.zip_with("a.sketch", "b.sketch", lambda x, y: x == y), lambda same: same)) / F.size("a.sketch")
+    return (pairs.join(sketch.alias("a"), "doc_id")
+            .join(sketch.select(F.col("doc_id").alias("leader"), "sketch").alias("b"), "leader")
+            .select("doc_id", "leader", agree.alias("agree")).where(F.col("agree") >= likely))
+
+
+def shared_bands(texts: DataFrame) -> DataFrame:
+    """(band, doc_id, n) for each band that n > 1 distinct texts share."""
+    met = texts.select("doc_id", F.explode("bands").alias("band"))
+    return met.join(met.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "band")
+
+
+def leader_pairs(met: DataFrame, texts: DataFrame, *, passes: int = 2, likely: float = LIKELY, sure: float = 0.85) -> DataFrame:
     """Pairs (doc_id, leader) of distinct texts that share a band and have like sketches.
 
     Instead of all pairs of a band, each member meets the band's leader: the
     member that meets most texts over all its bands, which is the original where
     copies differ from each other more than from it. Members that surely belong
     to the leader are settled; the others choose another leader, `passes` times.
+    This joins large groups at little cost; `pairs_between_classes` has the rest.
     """
-    met = texts.select("doc_id", F.explode("bands").alias("band"))
-    sizes = met.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    met = stored(met.join(sizes, "band"), "bands")
     central = met.groupBy("doc_id").agg(F.sum("n").alias("meets"))
     unsettled = stored(met.join(central, "doc_id").select("band", "doc_id", "meets"), "bands")
-    sketch = texts.select("doc_id", "sketch")
     pairs = None
-    for _ in range(passes):
+    for turn in range(passes):
         leaders = unsettled.groupBy("band").agg(
             F.max(F.struct("meets", (-F.col("doc_id")).alias("id"))).alias("top"), F.count(F.lit(1)).alias("n")
         ).where("n > 1").select("band", (-F.col("top.id")).alias("leader"))
-        led = unsettled.join(leaders, "band")
-        meeting = led.where("doc_id != leader").select("doc_id", "leader").distinct()
-        agree = F.size(F.filter(F.zip_with("a.sketch", "b.sketch", lambda x, y: x == y), lambda same: same)) / F.size("a.sketch")
-        compared = stored(
-            meeting.join(sketch.alias("a"), "doc_id")
-            .join(sketch.select(F.col("doc_id").alias("leader"), "sketch").alias("b"), "leader")
-            .select("doc_id", "leader", agree.alias("agree")).where(F.col("agree") >= likely), "pairs")
+        led = unsettled.join(leaders, "band").where("doc_id != leader")
+        compared = stored(alike(led.select("doc_id", "leader").distinct(), texts, likely), "pairs")
         found = compared.select("doc_id", "leader")
         pairs = found if pairs is None else pairs.union(found)
-        settled = compared.where(F.col("agree") >= sure).select("doc_id", "leader")
-        unsettled = stored(led.where("doc_id != leader").join(settled, ["doc_id", "leader"], "left_anti")
-                           .select("band", "doc_id", "meets"), "bands")
+        if turn + 1 < passes:
+            settled = compared.where(F.col("agree") >= sure).select("doc_id", "leader")
+            unsettled = stored(led.join(settled, ["doc_id", "leader"], "left_anti").select("band", "doc_id", "meets"), "bands")
     return pairs.distinct()
 
 
+def rare_part(text: str, idf: np.ndarray, threshold: float) -> np.ndarray:
+    """The rarest shingles of a text, up to where the rest weighs less than `threshold` of the whole.
+
+    All texts take their shingles in one order, so two texts with a weighted
+    Jaccard similarity of at least `threshold` have one of these in common. In a
+    copy with more changes than that they are its own changes, not the passages
+    that a large group shares.
+    """
+    hashes, weights = weighted_shingles(text, idf)
+    order = np.lexsort((hashes, -idf[(hashes >> _CELL_BITS).astype(np.int64)]))
+    rest = np.cumsum(weights[order][::-1], dtype=np.float64)[::-1]
+    return hashes[order][rest >= 0.9999 * threshold * rest[:1].sum()]
+
+
+def pairs_between_classes(met: DataFrame, texts: DataFrame, classes: DataFrame, whole: DataFrame, idf: np.ndarray,
+                          threshold: float, likely: float = LIKELY) -> DataFrame:
+    """Likely pairs (doc_id, leader) of different classes that met no common leader before.
+
+    A link within a class would change nothing, so this takes the texts of bands
+    with more than one class. Texts that resemble each other more than their
+    band's leader share changes, and so some shingles of `rare_part` that few
+    others have. The holders of each such shingle meet its first and its last
+    holder: up to three holders meet in full, and the work grows with the texts,
+    not with the square of a group.
+
+    classes: (node, component); a text that is not in it is a class of its own.
+    whole: (doc_id, text).
+    """
+    shared = whole.sparkSession.sparkContext.broadcast(idf)
+
+    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, its_class, text in _texts([batch]):
+                keys = rare_part(text, shared.value, threshold).view(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(keys), doc_id)), pa.array(np.full(len(keys), its_class)), pa.array(keys)], ["doc_id", "class", "shingle"])
+
+    known = met.select("band", "doc_id").join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "band", "doc_id", F.coalesce("component", "doc_id").alias("class"))
+    mixed = known.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    open_texts = stored(known.join(mixed, "band").select("doc_id", "class").distinct(), "open")
+    keys = stored(open_texts.join(whole, "doc_id").select("doc_id", "class", "text").mapInArrow(
+        rare, "doc_id long, class long, shingle long"), "shingles")
+    holder = F.struct("doc_id", "class")
+    ends = keys.groupBy("shingle").agg(F.min(holder).alias("first"), F.max(holder).alias("last")).where("first.doc_id < last.doc_id")
+    pairs = keys.join(ends, "shingle").select("doc_id", "class", F.explode(F.array("first", "last")).alias("end")).where(
+        "class != end.class").select(F.greatest("doc_id", "end.doc_id").alias("doc_id"), F.least("doc_id", "end.doc_id").alias("leader"))
+    return alike(pairs.distinct(), texts, likely).select("doc_id", "leader")
+
+
 def verified_links(pairs: DataFrame, texts: DataFrame, idf: np.ndarray, threshold: float) -> DataFrame:
     """The pairs whose texts have a weighted Jaccard similarity of at least `threshold`."""
     shared = texts.sparkSession.sparkContext.broadcast(idf)
@@ -202,10 +263,12 @@ def duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     first = F.min("doc_id").alias("doc_id")
     distinct = stored(drawn.groupBy("digest").agg(first, F.first("bands").alias("bands"), F.first("sketch").alias("sketch")), "texts")
     copies = drawn.select(F.col("doc_id").alias("copy"), "digest").join(distinct.select("doc_id", "digest"), "digest")
-    links = verified_links(candidate_pairs(distinct), texts, idf, threshold)
-    edges = links.select(F.col("doc_id").alias("a"), F.col("leader").alias("b")).union(
-        copies.where("copy != doc_id").select("copy", "doc_id"))
-    labels = stored(connected_components(edges, "a", "b"), "classes")
+    met = stored(shared_bands(distinct), "bands")
+    links = stored(verified_links(leader_pairs(met, distinct), texts, idf, threshold), "links")
+    classes = stored(connected_components(links, "doc_id", "leader"), "classes")
+    between = verified_links(pairs_between_classes(met, distinct, classes, texts, idf, threshold), texts, idf, threshold)
+    edges = classes.union(between).union(copies.where("copy != doc_id").select("copy", "doc_id"))
+    labels = stored(connected_components(edges, "node", "component"), "classes")
     return drawn.select("doc_id").union(plain.where("doc_id is null").select("doc_id")).join(
         labels.withColumnRenamed("node", "doc_id"), "doc_id", "left"
     ).select("doc_id", F.coalesce("component", "doc_id").alias("class_id"))
