@@ -176,9 +176,12 @@ def leader_pairs(met: DataFrame, texts: DataFrame, *, passes: int = 2, likely: f
     return pairs.distinct()
 
 
-def rare_part(text: str, idf: np.ndarray, threshold: float) -> np.ndarray:
+def rare_part(text: str, idf: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """The rarest shingles of a text, up to where the rest weighs less than `threshold` of the whole.
 
+    With each comes the weight of that shingle and all commoner ones; the first
+    of these weights is that of the whole text.
+
     All texts take their shingles in one order, so two texts with a weighted
     Jaccard similarity of at least `threshold` have one of these in common. In a
     copy with more changes than that they are its own changes, not the passages
@@ -187,43 +190,59 @@ def rare_part(text: str, idf: np.ndarray, threshold: float) -> np.ndarray:
     hashes, weights = weighted_shingles(text, idf)
     order = np.lexsort((hashes, -idf[(hashes >> _CELL_BITS).astype(np.int64)]))
     rest = np.cumsum(weights[order][::-1], dtype=np.float64)[::-1]
-    return hashes[order][rest >= 0.9999 * threshold * rest[:1].sum()]
+    kept = rest >= 0.9999 * threshold * rest[:1].sum()
+    return hashes[order][kept], rest[kept]
 
 
 def pairs_between_classes(met: DataFrame, texts: DataFrame, classes: DataFrame, whole: DataFrame, idf: np.ndarray,
-                          threshold: float, likely: float = LIKELY) -> DataFrame:
-    """Likely pairs (doc_id, leader) of different classes that met no common leader before.
+                          threshold: float, likely: float = LIKELY, block: int = 1024) -> DataFrame:
+    """Likely pairs (doc_id, leader) of different classes, whether or not they met a common leader before.
 
     A link within a class would change nothing, so this takes the texts of bands
-    with more than one class. Texts that resemble each other more than their
-    band's leader share changes, and so some shingles of `rare_part` that few
-    others have. The holders of each such shingle meet its first and its last
-    holder: up to three holders meet in full, and the work grows with the texts,
-    not with the square of a group.
+    with more than one class. All holders of a shingle of `rare_part` meet if
+    they are of different classes and can be similar enough: two texts have in
+    common at most what either weighs from their first common shingle on, and
+    need `threshold / (1 + threshold)` of their joint weight. So the lighter text
+    of a pair needs only the rarest of its rare shingles. The holders of a shingle
+    are dealt into blocks of about `block`, and each two blocks meet by themselves.
 
     classes: (node, component); a text that is not in it is a class of its own.
     whole: (doc_id, text).
     """
     shared = whole.sparkSession.sparkContext.broadcast(idf)
+    common = 0.9999 * threshold / (1 + threshold)
+    schema = pa.schema([("doc_id", pa.int64()), ("class", pa.int64()), ("shingle", pa.int64()), ("rest", pa.float64()), ("weight", pa.float64())])
 
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc_id, its_class, text in _texts([batch]):
-                keys = rare_part(text, shared.value, threshold).view(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(keys), doc_id)), pa.array(np.full(len(keys), its_class)), pa.array(keys)], ["doc_id", "class", "shingle"])
+                keys, rest = rare_part(text, shared.value, threshold)
+                n = len(keys)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (
+                    np.full(n, doc_id), np.full(n, its_class), keys.view(np.int64), rest, np.full(n, rest[:1].sum()))], schema=schema)
 
     known = met.select("band", "doc_id").join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "band", "doc_id", F.coalesce("component", "doc_id").alias("class"))
     mixed = known.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
     open_texts = stored(known.join(mixed, "band").select("doc_id", "class").distinct(), "open")
     keys = stored(open_texts.join(whole, "doc_id").select("doc_id", "class", "text").mapInArrow(
-        rare, "doc_id long, class long, shingle long"), "shingles")
-    holder = F.struct("doc_id", "class")
-    ends = keys.groupBy("shingle").agg(F.min(holder).alias("first"), F.max(holder).alias("last")).where("first.doc_id < last.doc_id")
-    pairs = keys.join(ends, "shingle").select("doc_id", "class", F.explode(F.array("first", "last")).alias("end")).where(
-        "class != end.class").select(F.greatest("doc_id", "end.doc_id").alias("doc_id"), F.least("doc_id", "end.doc_id").alias("leader"))
-    return alike(pairs.distinct(), texts, likely).select("doc_id", "leader")
+        rare, "doc_id long, class long, shingle long, rest double, weight double"), "shingles")
+
+    lighter = F.col("rest") >= 2 * common * F.col("weight")
+    blocks = keys.groupBy("shingle").agg(
+        F.ceil(F.count_if(lighter) / block).alias("rows"), F.ceil(F.count(F.lit(1)) / block).alias("columns"),
+        F.min("class").alias("low"), F.max("class").alias("high")).where("low < high and rows > 0").drop("low", "high")
+    holders = keys.join(blocks, "shingle")
+    own = lambda n: F.pmod(F.xxhash64("doc_id"), F.col(n))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    facts = ["shingle", F.struct("weight", "doc_id").alias("text"), "class", "rest"]
+    a = holders.where(lighter).select(*facts, own("rows").alias("row"), every("columns").alias("column")).alias("a")
+    b = holders.select(*facts, every("rows").alias("row"), own("columns").alias("column")).alias("b")
+    pairs = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.row") == F.col("b.row")) & (F.col("a.column") == F.col("b.column"))
+                   & (F.col("a.class") != F.col("b.class")) & (F.col("a.text") < F.col("b.text"))
+                   & (F.least("a.rest", "b.rest") >= common * (F.col("a.text.weight") + F.col("b.text.weight"))))
+    ids = ("a.text.doc_id", "b.text.doc_id")
+    return alike(pairs.select(F.greatest(*ids).alias("doc_id"), F.least(*ids).alias("leader")).distinct(), texts, likely).select("doc_id", "leader")
 
 
 def verified_links(pairs: DataFrame, texts: DataFrame, idf: np.ndarray, threshold: float) -> DataFrame:
