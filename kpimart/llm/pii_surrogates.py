@@ -1,8 +1,9 @@
 """Replace personal data by keyed stand-ins of the same kind and shape.
 
-Found are e-mail addresses, international phone numbers, IPv4 addresses,
-payment card numbers, secrets (access keys, passwords, tokens) and people named
-after a form of address. The same original always gets the same stand-in, so
+Found are e-mail addresses, international and national phone numbers, IPv4
+addresses, payment card numbers, secrets (access keys, passwords, tokens) and
+people named after a form of address, with all other mentions of their names in
+the same text. The same original always gets the same stand-in, so
 references stay linked, and different originals get different ones. Everything
 is made of Spark functions.
 """
@@ -21,16 +22,29 @@ FEMALE = "Mrs|Ms|Miss|Frau|Señora|Madame|госпожа"
 
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[\w-]++(?:\.[\w-]++)+"
-PHONE = r"\+[0-9]{1,3}(?:[ .-]?\(?[0-9]{2,4}\)?){2,5}(?![0-9])"
+# North American numbers have a fixed length, so a number after them is not taken in; others have 7 to 15 digits.
+_AMERICAN = r"(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[ .-])[2-9][0-9]{2}[ .-][0-9]{4}(?!\w)"
+PHONE = r"\+(?:1[ .-]?\(?[0-9]{3}\)?[ .-]?[0-9]{3}[ .-]?[0-9]{4}|[0-9](?:[ ./()-]{0,3}[0-9]){6,14})(?![0-9])"
+# With a trunk zero, but not a date such as 01.02.2020; or in any form after a word for telephone.
+_TRUNK = r"(?!0[0-9][ ./-][0-9]{2}[ ./-][0-9]{4}(?!\w))\(?0[1-9](?:[ ./()-]{0,2}[0-9]){7,10}(?!\w)"
+_NAMED = r"(?<=(?i:phone|mobile|tel|fax|téléphone|tél|teléfono|móvil|telefon|handy|телефон|тел)[.:]{0,2} {0,2})\(?[0-9](?:[ ./()-]{0,2}[0-9]){6,14}(?!\w)"
+NATIONAL_PHONE = rf"(?=[(0-9])(?<![\w+]|[0-9][.,/-])(?:{_AMERICAN}|{_TRUNK}|{_NAMED})"
 IPV4 = rf"(?<![\w.]){_OCTET}(?:\.{_OCTET}){{3}}(?![\w]|\.[0-9])"
 CARD = r"(?<![\w.])[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}(?![\w])"
 ACCESS_KEY = r"(?<!\w)AKIA[0-9A-Z]{16}(?!\w)"
 SECRET = r"(?<!\w)(?i:password|passwd|secret|token|api_key)[ ]?[=:][ ]?[\"']?[^\s\"']{8,}"
-PERSON = rf"(?<!\w)(?:{MALE}|{FEMALE})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?"
-ENTITY = "|".join((EMAIL, PHONE, IPV4, CARD, ACCESS_KEY, SECRET, PERSON))
+# A name is an initial or a capitalised word, perhaps with hyphens or apostrophes, after any number of particles.
+_NAME = (r"(?:(?:van|von|vom|der|den|ter|ten|zu|de|del|della|di|da|dos|du|la|le|el|al|bin|y) )*+"
+         r"(?:\p{Lu}\.|\p{Lu}(?= \p{Lu}\p{L})|\p{Lu}(?:['’]\p{Lu})?[\p{L}\p{M}]++(?:[-'’]\p{Lu}[\p{L}\p{M}]++)*+)")
+PERSON = rf"(?<!\w)(?:{MALE}|{FEMALE})\.? {_NAME}(?: {_NAME})*+"
+ENTITY = "|".join((EMAIL, PHONE, IPV4, CARD, ACCESS_KEY, SECRET, NATIONAL_PHONE, PERSON))
+# Where runs of letters begin and end.
+_EDGE = r"(?<=[\p{L}\p{M}])(?![\p{L}\p{M}])|(?<![\p{L}\p{M}])(?=[\p{L}\p{M}])"
+_NAME_PART = r"^\p{Lu}[\p{L}\p{M}]+$"
 
 # Syllables of made-up names, by script.
 LATIN = "ba be bo da de do fa fe ga go ka ke ko la le lo ma me mo na ne no pa pe ra re ro sa se ta te to".split()
+ALPHABETS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЭЮЯ"
 CYRILLIC = "ба бе бо да де до фа фе га го ка ке ко ла ле ло ма ме мо на не но па пе ра ре ро са се та те то".split()
 
 
@@ -72,15 +86,19 @@ def _card(value: Column, digest: Column) -> Column:
 
 
 def _person(value: Column, digest: Column, key: Column) -> Column:
-    """Every name is changed by itself, so that a surname alone still refers to the same person."""
+    """Every name is changed by itself, so that a surname alone still refers to the same person.
+
+    Particles and signs stay. Initials move along the alphabet by a step that
+    depends on the surname, so that those of one family stay apart.
+    """
     title = F.regexp_extract(value, r"^\S+ ", 0)
     cyrillic = value.rlike(r"\p{IsCyrillic}")
     female = value.rlike(f"^(?:{FEMALE})")
     names = F.split(F.substring(value, F.length(title) + 1, F.length(value)), " ")
+    secret = lambda name: F.sha2(F.concat(key, name, F.regexp_extract(digest, "#.*", 0)), 256)
 
-    def stand_in(name: Column, i: Column) -> Column:
-        own = F.sha2(F.concat(key, name, F.regexp_extract(digest, "#.*", 0)), 256)
-        given = i < F.size(names) - 1
+    def stand_in(name: Column, given: Column) -> Column:
+        own = secret(name)
 
         def spell(syllables: list[str], ends: tuple[str, str]) -> Column:
             parts = [F.element_at(F.array(*map(F.lit, syllables)), _byte(own, k) % 32 + 1) for k in range(5)]
@@ -89,7 +107,16 @@ def _person(value: Column, digest: Column, key: Column) -> Column:
 
         return F.when(cyrillic, spell(CYRILLIC, ("на", "н"))).otherwise(spell(LATIN, ("na", "n")))
 
-    return F.concat(title, F.array_join(F.transform(names, stand_in), " "))
+    def initial(letter: Column) -> Column:
+        step = _byte(secret(F.element_at(names, -1)), 0)
+        moved = lambda letters: F.substring(F.lit(letters), (F.position(letter, F.lit(letters)) + step % (len(letters) - 1)) % len(letters) + 1, F.lit(1))
+        return F.when(cyrillic, moved(ALPHABETS[1])).otherwise(moved(ALPHABETS[0]))
+
+    def changed(name: Column, i: Column) -> Column:
+        return F.array_join(F.transform(F.split(name, _EDGE), lambda part: F.when(part.rlike(_NAME_PART), stand_in(part, i < F.size(names) - 1))
+                                        .when(part.rlike(r"^\p{Lu}$"), initial(part)).otherwise(part)), "")
+
+    return F.concat(title, F.array_join(F.transform(names, changed), " "))
 
 
 def surrogate(value: Column, attempt: Column, key: str) -> Column:
@@ -105,7 +132,8 @@ def surrogate(value: Column, attempt: Column, key: str) -> Column:
                 .when(value.startswith("+"), _after(value, r"^\+(?:[0-9]{1,3}(?=[ .(-])|[0-9])", digest))
                 .when(value.rlike(f"^{IPV4}$"), octets)
                 .when(value.startswith("AKIA"), _after(value, "^AKIA", digest))
-                .when(value.rlike("^[0-9]"), _card(value, digest))
+                .when(value.rlike(f"^{CARD}$"), _card(value, digest))
+                .when(value.rlike("^[(0-9]"), _after(value, r"^\(?0?", digest))
                 .otherwise(_after(value, r"^\w+ ?[=:] ?[\"']?", digest)))
 
     inner = F.sha2(F.concat(secret, value, retry), 256)
@@ -131,6 +159,22 @@ def clashing_entities(values: DataFrame, key: str) -> DataFrame:
             "value", (F.col("attempt") + F.coalesce("more", F.lit(0))).alias("attempt")), "attempts")
 
 
+def other_mentions(parts: Column, people: Column) -> Column:
+    """Text parts with the names of `people` (value, stand_in) replaced where they stand without a form of address."""
+
+    def names(field: str) -> Column:
+        return F.flatten(F.transform(people, lambda p: F.split(F.regexp_replace(p[field], r"^\S+ ", ""), _EDGE)))
+
+    def swap(known: Column) -> Column:
+        def word(w: Column) -> Column:
+            at = F.array_position(known["name"], w)
+            return F.when(w.rlike(_NAME_PART) & (at > 0), F.get(known["stand_in"], (at - 1).cast("int"))).otherwise(w)
+
+        return F.transform(parts, lambda part: F.array_join(F.transform(F.split(part, _EDGE), word), ""))
+
+    return let(F.struct(names("value").alias("name"), names("stand_in").alias("stand_in")), swap)
+
+
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """`docs` with the personal data in `text` replaced; all other columns stay as they are.
 
@@ -151,7 +195,14 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 
     stand_ins = F.transform(entities, lambda v: surrogate(v, attempt(v), key))
     between = F.split(text, ENTITY, -1)
-    rewritten = F.array_join(F.zip_with(between, stand_ins, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+
+    def rewrite(stand_ins: Column) -> Column:
+        people = F.filter(F.arrays_zip(entities.alias("value"), stand_ins.alias("stand_in")), lambda e: e["value"].rlike(f"^(?:{PERSON})$"))
+        return let(people, lambda people: F.array_join(F.zip_with(
+            F.when(F.size(people) > 0, other_mentions(between, people)).otherwise(between), stand_ins,
+            lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), ""))
+
+    rewritten = let(stand_ins, rewrite)
     joined = whole.join(exceptions.alias("e"), "text_key", "left")
     return joined.select(*[
         F.when(text.rlike(ENTITY), rewritten).otherwise(text).alias("text") if name == "text" else F.col("d.row")[name].alias(name)
