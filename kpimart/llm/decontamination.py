@@ -18,9 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 Q = 8
-#: Patterns have at most this many characters; longer items give overlapping ones.
-PATTERN = 80
+#: Longer items give overlapping patterns of this many characters, so that parts of them are found.
+WINDOW = 80
 STEP = 40
+#: Items up to this length are also one pattern, with edits for the whole item: one changed
+#: word can lie in all their windows. Longer items have two windows apart from each other.
+PATTERN = 2 * WINDOW
 EDIT_SHARE = 0.06
 #: Shorter items, such as a bare "yes", are found in any text and prove nothing.
 SHORTEST = 40
@@ -77,10 +80,12 @@ class Patterns:
             whole = whole[:-1] if len(whole) and whole[-1] == 32 else whole
             if len(whole) < SHORTEST:
                 continue
-            last = max(0, len(whole) - PATTERN)
-            for begin in sorted({*range(0, last, STEP), last}):
-                self.item.append(item_id)
-                chars.append(whole[begin:begin + PATTERN])
+            last = max(0, len(whole) - WINDOW)
+            parts = [whole[begin:begin + WINDOW] for begin in sorted({*range(0, last, STEP), last})]
+            if WINDOW < len(whole) <= PATTERN:
+                parts.append(whole)
+            self.item += [item_id] * len(parts)
+            chars += parts
         self.length = np.array([len(c) for c in chars], np.int64)
         self.budget = np.floor(self.length * EDIT_SHARE).astype(np.int64)
         self.bound = self.length + 1 - Q - self.budget * Q
