@@ -25,8 +25,10 @@ STEP = 40
 #: word can lie in all their windows. Longer items have two windows apart from each other.
 PATTERN = 2 * WINDOW
 EDIT_SHARE = 0.06
-#: Shorter items, such as a bare "yes", are found in any text and prove nothing.
+#: Shorter items are found only as exact copies between word boundaries.
 SHORTEST = 40
+#: Items of fewer words, such as a bare "yes", are found in any text and prove nothing.
+FEWEST_WORDS = 3
 #: Benchmark text handled in one pass over the documents, which bounds what is broadcast.
 BLOCK_CHARS = 4_000_000
 _BASE = 0x9E3779B97F4A7C15
@@ -74,11 +76,15 @@ class Patterns:
     """The patterns of a block of benchmark items and the places of their q-grams."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        self.item, chars = [], []
+        self.item, chars, exact = [], [], []
         for item_id, text in items:
             whole = plain(text)
             whole = whole[:-1] if len(whole) and whole[-1] == 32 else whole
             if len(whole) < SHORTEST:
+                if np.count_nonzero(whole == 32) + 1 >= FEWEST_WORDS and len(whole) + 2 >= Q:
+                    self.item.append(item_id)
+                    chars.append(np.pad(whole, 1, constant_values=32))
+                    exact.append(True)
                 continue
             last = max(0, len(whole) - WINDOW)
             parts = [whole[begin:begin + WINDOW] for begin in sorted({*range(0, last, STEP), last})]
@@ -86,8 +92,10 @@ class Patterns:
                 parts.append(whole)
             self.item += [item_id] * len(parts)
             chars += parts
+            exact += [False] * len(parts)
         self.length = np.array([len(c) for c in chars], np.int64)
-        self.budget = np.floor(self.length * EDIT_SHARE).astype(np.int64)
+        self.exact = np.array(exact, np.int64)  # also the spaces on either side that are not of the item
+        self.budget = np.floor(self.length * EDIT_SHARE).astype(np.int64) * (1 - self.exact)
         self.bound = self.length + 1 - Q - self.budget * Q
         self.chars = np.zeros((len(chars), PATTERN), np.uint32)
         for row, c in zip(self.chars, chars):
@@ -159,7 +167,8 @@ def find_leaks(chars: np.ndarray, patterns: Patterns) -> Iterator[tuple[int, int
     owner, begins = owner[full], band[full] * slide - PATTERN - spare
     edits, ends = aligned_edits(chars, begins, patterns.chars[owner], patterns.length[owner], slide + 3 * spare)
     for k in np.flatnonzero(edits <= patterns.budget[owner]):
-        yield patterns.item[owner[k]], int(edits[k]), max(0, int(ends[k] - patterns.length[owner[k]])), int(ends[k])
+        begin, spaces = max(0, int(ends[k] - patterns.length[owner[k]])), int(patterns.exact[owner[k]])
+        yield patterns.item[owner[k]], int(edits[k]), begin + spaces, int(ends[k]) - spaces
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
@@ -182,8 +191,9 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     place where it was found, in lower case without signs. The whole benchmark is compared with
     all documents, a bounded block of items at a time.
 
-    Null and empty texts hold nothing; items under SHORTEST characters are not
-    looked for; null ids come back as null; rows that share a doc_id are
+    Null and empty texts hold nothing; items under SHORTEST characters are found
+    only without edits, and those of fewer than FEWEST_WORDS words or of single
+    letters (under Q - 2 characters) are not looked for; null ids come back as null; rows that share a doc_id are
     reported together. Empty tables give no rows.
     """
     spark, found = docs.sparkSession, []
@@ -199,9 +209,10 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                     while end < len(ids) and (size < 1_000_000 or end == begin):
                         size += len(written[end])
                         end += 1
-                    chars = plain(chr(_BREAK).join(t.replace(chr(_BREAK), " ") for t in written[begin:end]))
+                    # Every text begins and ends with a space, which is a word boundary.
+                    chars = plain("".join(f"{chr(_BREAK)} {t.replace(chr(_BREAK), ' ')} " for t in written[begin:end]))
                     breaks = np.flatnonzero(chars == _BREAK)
-                    rows = [(ids[begin + int(np.searchsorted(breaks, (a + b) // 2))], item, edits, chars[a:b].tobytes().decode("utf-32-le", "replace"))
+                    rows = [(ids[begin + int(np.searchsorted(breaks, max(1, (a + b) // 2))) - 1], item, edits, chars[a:b].tobytes().decode("utf-32-le", "replace"))
                             for item, edits, a, b in find_leaks(chars, shared.value)]
                     begin = end
                     if rows:
