@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpimart.llm import (
-    backoff_scores, bit_planes, decontamination, near_duplicates, packing, pii_surrogates, quality_rules, url_aliases,
+    backoff_scores, bit_planes, byte_pairs, decontamination, near_duplicates, packing, pii_surrogates, quality_rules, url_aliases,
 )
 from kpimart.sources.tables import read_table
 from kpimart.sources.workspace import fresh_folder
@@ -75,3 +75,12 @@ def documents_without_personal_data(spark: SparkSession, folder: str) -> DataFra
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How well the rest of the corpus predicts each document."""
     return backoff_scores.backoff_scores(read_table(spark, folder, "documents"))
+
+
+def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document, decode its ids again, and name both results by their digests."""
+    path = tokenizer_file("byte_bpe_50k.json")
+    decoded = byte_pairs.decode_ids(byte_pairs.encode_texts(read_table(spark, folder, "documents"), path), path)
+    return decoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
