@@ -36,30 +36,51 @@ _GAP = "\u0100"
 _SLOTS = 1 << 20
 
 
-class BytePairs:
-    """A byte-level vocabulary with the tables for encoding and decoding.
+class TokenBytes:
+    """What each token of a byte-level vocabulary stands for: one run of bytes, with an offset per token.
 
-    path: a tokenizer file of the `tokenizers` library: byte-level BPE without
-    normalisation or further post-processing. remembered: about how many words
-    to keep at a time, which bounds memory.
+    path: a tokenizer file of the `tokenizers` library.
     """
 
-    def __init__(self, path: str, remembered: int = 400_000):
+    def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
-        vocabulary = spec["model"]["vocab"]
-        octets = {i: bytes(map(_BYTE_OF.__getitem__, token)) for token, i in vocabulary.items()}
+        self._build(spec, {i: bytes(map(_BYTE_OF.__getitem__, token)) for token, i in spec["model"]["vocab"].items()})
+
+    def _build(self, spec: dict, octets: dict[int, bytes]) -> None:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        names = "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True)))
-        self._special = regex.compile(f"({names})")
         written = octets | {i: name.encode() for name, i in self.special.items()}
         table = [written.get(i, b"") for i in range(max(written) + 1)]
         self.lengths = np.fromiter(map(len, table), np.int64, len(table))
         self.starts = np.concatenate([[0], np.cumsum(self.lengths)])
         self.bytes = np.frombuffer(b"".join(table), np.uint8)
 
+    def decode(self, ids: np.ndarray) -> bytes:
+        """The bytes of ids, gathered by offset."""
+        lengths = self.lengths[ids]
+        ends = np.cumsum(lengths)
+        shift = np.repeat(self.starts[ids] - ends + lengths, lengths)
+        return self.bytes[shift + np.arange(len(shift))].tobytes()
+
+
+class BytePairs(TokenBytes):
+    """A byte-level vocabulary with the tables for encoding, too.
+
+    Its tokenizer must not normalise texts or process ids further. remembered:
+    about how many words to keep at a time, which bounds memory.
+    """
+
+    def __init__(self, path: str, remembered: int = 200_000):
+        self._limit = remembered
+        super().__init__(path)
+
+    def _build(self, spec: dict, octets: dict[int, bytes]) -> None:
+        super()._build(spec, octets)
+        vocabulary = spec["model"]["vocab"]
+        names = "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True)))
+        self._special = regex.compile(f"({names})")
         ids = {token.decode("latin-1"): i for i, token in octets.items()}
-        self._shorter = np.full(len(table), -1)
+        self._shorter = np.full(len(self.lengths), -1)
         # The longest of the one- and two-byte tokens, by a byte and the one after it (256: none).
         self._short = np.repeat([ids[chr(b)] for b in range(256)] + [-1], 257)
         # Longer tokens are found from their ends, where the automaton names the longest first.
@@ -83,7 +104,6 @@ class BytePairs:
         self._pairs = np.full(_SLOTS, -1)
         self._words: dict[str, bytes | None] = {}
         self._older: dict[str, bytes | None] = {}
-        self._limit = remembered
 
     def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
         """What stands at one edge of a token (0 left, 1 right) while merges build it, each with the rank that absorbs it."""
@@ -210,25 +230,18 @@ class BytePairs:
         return [np.frombuffer(b"".join(next(plain) if i % 2 == 0 else np.uint32(self.special[part]).tobytes()
                                        for i, part in enumerate(parts)), np.uint32) for parts in named]
 
-    def decode(self, ids: np.ndarray) -> bytes:
-        """The bytes of ids, gathered from one table by offset."""
-        lengths = self.lengths[ids]
-        ends = np.cumsum(lengths)
-        shift = np.repeat(self.starts[ids] - ends + lengths, lengths)
-        return self.bytes[shift + np.arange(len(shift))].tobytes()
-
 
-_LOADED: dict[str, BytePairs] = {}
+_LOADED: dict[tuple[type, str], TokenBytes] = {}
 
 
-def byte_pairs(path: str) -> BytePairs:
+def _loaded(kind: type[TokenBytes], path: str):
     """The Python worker's tables for a tokenizer file, kept between its tasks."""
-    if path not in _LOADED:
-        _LOADED[path] = BytePairs(path)
-    return _LOADED[path]
+    if (kind, path) not in _LOADED:
+        _LOADED[kind, path] = kind(path)
+    return _LOADED[kind, path]
 
 
-def _by_size(batches: Iterator[pa.RecordBatch], most: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def _by_size(batches: Iterator[pa.RecordBatch], most: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about `most` bytes, so that long texts do not pile up."""
     for batch in batches:
         rows = max(1, int(batch.num_rows * most / max(batch.nbytes, 1)))
@@ -245,7 +258,7 @@ def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = byte_pairs(tokenizer)
+        coder = _loaded(BytePairs, tokenizer)
         for batch in _by_size(batches):
             ids = coder.encode(batch.column(1).to_pylist())
             offsets = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32)
@@ -259,9 +272,9 @@ def decode_ids(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """(doc_id, ids, text): the texts that `ids` stand for; null for null. Bytes that are no UTF-8 become U+FFFD."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = byte_pairs(tokenizer)
+        table = _loaded(TokenBytes, tokenizer)
         for batch in _by_size(batches):
-            texts = [None if ids.values is None else coder.decode(ids.values.to_numpy()).decode("utf-8", "replace") for ids in batch.column(1)]
+            texts = [None if ids.values is None else table.decode(ids.values.to_numpy()).decode("utf-8", "replace") for ids in batch.column(1)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")
