@@ -11,14 +11,13 @@ character. Texts where that does not hold go through the tokenizer whole.
 from __future__ import annotations
 
 import re
+from array import array
 
 import numpy as np
 from tokenizers import Tokenizer
 
 # Letters whose case folding and normal form are single characters everywhere.
 _WORD = re.compile("([A-Za-zªµºÀ-ÖØ-öø-ÿ]+)([.,:;!?*$&%#]*)")
-# A space between or after white space belongs to a longer run of white space.
-_SPACE_RUN = re.compile(r"\s (?:\s|$)")
 _PROBES = ("the", "Étude,", "straße", "Word.", "a", "niño", "UPPER!!", "x.***")
 
 
@@ -36,15 +35,18 @@ class SpacedEncoder(dict):
     """Maps a piece of text that follows a space to its ids; `encode` takes whole texts.
 
     path: a tokenizer file of the `tokenizers` library, byte-level BPE with or
-    without word ends. limit: most pieces remembered at a time, which bounds
-    memory. Names of special tokens inside a text are ordinary text.
+    without word ends. limit: once so many pieces are remembered, those not used
+    since the last time are forgotten. Names of special tokens inside a text give
+    their ids, as the tokenizer does by default.
     """
 
-    def __init__(self, path: str, limit: int = 700_000):
+    def __init__(self, path: str, limit: int = 350_000):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.limit = limit
+        self.older: dict[str, bytes | None] = {}
+        # How special tokens begin; a text that holds such signs is encoded whole.
+        self.marks = {token.content[:2] for token in self.tokenizer.get_added_tokens_decoder().values()}
         self.model = self.tokenizer.model
         self.signs: dict[str, bytes] = {}
         self.line_starts: dict[str, bytes] = {}
@@ -58,8 +60,8 @@ class SpacedEncoder(dict):
 
     def _run(self, run: str) -> bytes:
         """Ids of one run of letters or of signs; merges never leave such a run."""
-        shown = run.encode().decode("latin-1").translate(_BYTES)
-        return np.array([t.id for t in self.model.tokenize(shown)], "<u4").tobytes()
+        shown = run.replace(" ", _BYTES[32]) if run.isascii() else run.encode().decode("latin-1").translate(_BYTES)
+        return array("I", [t.id for t in self.model.tokenize(shown)]).tobytes()
 
     def _line_start(self, piece: str) -> bytes:
         """Ids of a word that follows a line break instead of a space, the break included."""
@@ -71,7 +73,12 @@ class SpacedEncoder(dict):
             self.line_starts[piece] = np.array(self._full("\n" + piece), "<u4").tobytes()
         return self.line_starts[piece]
 
-    def _piece(self, piece: str) -> bytes:
+    def _piece(self, piece: str) -> bytes | None:
+        """The ids of a piece after a space; None where the space belongs to a longer run of white space."""
+        if self.keeps_spaces and (not piece or piece[0].isspace()):
+            return None
+        if self.plain_words and piece.isascii() and piece.isalpha():
+            return self._run(" " + piece if self.keeps_spaces else piece.lower())
         found = _WORD.fullmatch(piece) if self.plain_words else None
         if not found:
             before, line_end, after = piece.partition("\n")
@@ -85,21 +92,23 @@ class SpacedEncoder(dict):
             return self[word] + self.signs[signs]
         return self._run(" " + word if self.keeps_spaces else word.lower())
 
-    def __missing__(self, piece: str) -> bytes:
+    def __missing__(self, piece: str) -> bytes | None:
         if len(self) >= self.limit:
+            self.older = dict(self)
             self.clear()
-        ids = self[piece] = self._piece(piece)
+        ids = self[piece] = self.older[piece] if piece in self.older else self._piece(piece)
         return ids
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of one whole text as unsigned 32-bit integers; none for null or empty text."""
         if not text:
             return np.empty(0, "<u4")
-        if self.keeps_spaces and _SPACE_RUN.search(text):
-            return np.array(self._full(text), "<u4")
-        first, *rest = text.split(" ")
-        start = np.array(self._full(first), "<u4").tobytes()
-        return np.frombuffer(start + b"".join(map(self.__getitem__, rest)), "<u4")
+        if not any(map(text.__contains__, self.marks)):
+            first, *rest = text.split(" ")
+            ids = list(map(self.__getitem__, rest))
+            if None not in ids:
+                return np.frombuffer(array("I", self._full(first)).tobytes() + b"".join(ids), "<u4")
+        return np.array(self._full(text), "<u4")
 
 
 _ENCODERS: dict[str, SpacedEncoder] = {}

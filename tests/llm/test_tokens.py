@@ -14,11 +14,10 @@ ODD = [None, "", " ", "one  two   three ", "Ends here. Née à Köln!\n\n Next\t
 
 @pytest.mark.parametrize("name", FILES)
 def test_ids_equal_those_of_the_tokenizer(name, tokenizer_path):
-    import os
-
-    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    path = tokenizer_path(name)
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
+    words = st.text(st.sampled_from("ab Zé.,'s \n\t!*19ßñ \x1c<|>İσ中"), max_size=40)
+    special = st.lists(st.sampled_from(["<|endoftext|>", "<|EndOfText|>", "<|startoftext|>", " ", "a ", "B", "\n"]), max_size=6).map("".join)
 
     @settings(max_examples=300, deadline=None)
     @given(st.text(st.sampled_from("ab Zé.,'s \n\t!*19ßñ \x1c<|>İσ中"), max_size=40))
