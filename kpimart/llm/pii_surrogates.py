@@ -21,7 +21,7 @@ MALE = "Mr|Herr|Señor|Monsieur|господин"
 FEMALE = "Mrs|Ms|Miss|Frau|Señora|Madame|госпожа"
 
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
-EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[\w-]++(?:\.[\w-]++)+"
+EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[\w-]++(?:\.[\w-]++)++"
 # North American numbers have a fixed length, so a number after them is not taken in; others have 7 to 15 digits.
 _AMERICAN = r"(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[ .-])[2-9][0-9]{2}[ .-][0-9]{4}(?!\w)"
 PHONE = r"\+(?:1[ .-]?\(?[0-9]{3}\)?[ .-]?[0-9]{3}[ .-]?[0-9]{4}|[0-9](?:[ ./()-]{0,3}[0-9]){6,14})(?![0-9])"
@@ -55,15 +55,19 @@ def _byte(digest: Column, i: Column | int) -> Column:
 
 def _same_shape(value: Column, digest: Column) -> Column:
     """Digits become digits and letters letters of the same case; other characters stay."""
-    letters = F.when(value.rlike("^[0-9a-f]+$"), 6).otherwise(26)
+    # Computed once, not for every character.
+    facts = F.struct(F.split(value, "").alias("chars"), F.when(value.rlike("^[0-9a-f]+$"), 6).otherwise(26).alias("letters"), digest.alias("digest"))
 
-    def swap(char: Column, i: Column) -> Column:
-        n = _byte(digest, i)
-        return (F.when(char.rlike("[0-9]"), (n % 10).cast("string"))
-                .when(char.rlike(r"\p{Lu}"), F.char(F.lit(65) + n % letters))
-                .when(char.rlike(r"\p{L}"), F.char(F.lit(97) + n % letters)).otherwise(char))
+    def shaped(known: Column) -> Column:
+        def swap(char: Column, i: Column) -> Column:
+            n = _byte(known["digest"], i)
+            return (F.when(char.rlike("[0-9]"), (n % 10).cast("string"))
+                    .when(char.rlike(r"\p{Lu}"), F.char(F.lit(65) + n % known["letters"]))
+                    .when(char.rlike(r"\p{L}"), F.char(F.lit(97) + n % known["letters"])).otherwise(char))
 
-    return F.array_join(F.transform(F.split(value, ""), swap), "")
+        return F.array_join(F.transform(known["chars"], swap), "")
+
+    return let(facts, shaped)
 
 
 def _after(value: Column, kept: str, digest: Column) -> Column:
@@ -92,10 +96,17 @@ def _person(value: Column, digest: Column, key: Column) -> Column:
     depends on the surname, so that those of one family stay apart.
     """
     title = F.regexp_extract(value, r"^\S+ ", 0)
-    cyrillic = value.rlike(r"\p{IsCyrillic}")
-    female = value.rlike(f"^(?:{FEMALE})")
-    names = F.split(F.substring(value, F.length(title) + 1, F.length(value)), " ")
-    secret = lambda name: F.sha2(F.concat(key, name, F.regexp_extract(digest, "#.*", 0)), 256)
+    facts = F.struct(
+        F.split(F.substring(value, F.length(title) + 1, F.length(value)), " ").alias("names"),
+        value.rlike(r"\p{IsCyrillic}").alias("cyrillic"), value.rlike(f"^(?:{FEMALE})").alias("female"),
+        F.regexp_extract(digest, "#.*", 0).alias("retry"))
+    # Computed once, not for every name.
+    return F.concat(title, let(facts, lambda known: _renamed(known, key)))
+
+
+def _renamed(known: Column, key: Column) -> Column:
+    names, cyrillic, female = known["names"], known["cyrillic"], known["female"]
+    secret = lambda name: F.sha2(F.concat(key, name, known["retry"]), 256)
 
     def stand_in(name: Column, given: Column) -> Column:
         own = secret(name)
@@ -116,7 +127,7 @@ def _person(value: Column, digest: Column, key: Column) -> Column:
         return F.array_join(F.transform(F.split(name, _EDGE), lambda part: F.when(part.rlike(_NAME_PART), stand_in(part, i < F.size(names) - 1))
                                         .when(part.rlike(r"^\p{Lu}$"), initial(part)).otherwise(part)), "")
 
-    return F.concat(title, F.array_join(F.transform(names, changed), " "))
+    return F.array_join(F.transform(names, changed), " ")
 
 
 def surrogate(value: Column, attempt: Column, key: str) -> Column:
@@ -165,6 +176,11 @@ def other_mentions(parts: Column, people: Column) -> Column:
     def names(field: str) -> Column:
         return F.flatten(F.transform(people, lambda p: F.split(F.regexp_replace(p[field], r"^\S+ ", ""), _EDGE)))
 
+    def mentioned(known: Column) -> Column:
+        """Of the names, those that the parts hold; most texts have none, and comparing sets takes no time."""
+        words = F.split(F.array_join(parts, " "), _EDGE)
+        return let(F.array_intersect(known["name"], words), lambda found: F.when(F.size(found) > 0, swap(known)).otherwise(parts))
+
     def swap(known: Column) -> Column:
         def word(w: Column) -> Column:
             at = F.array_position(known["name"], w)
@@ -172,7 +188,7 @@ def other_mentions(parts: Column, people: Column) -> Column:
 
         return F.transform(parts, lambda part: F.array_join(F.transform(F.split(part, _EDGE), word), ""))
 
-    return let(F.struct(names("value").alias("name"), names("stand_in").alias("stand_in")), swap)
+    return let(F.struct(names("value").alias("name"), names("stand_in").alias("stand_in")), mentioned)
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
