@@ -253,3 +253,21 @@ def null_zero_preservation(raw: DataFrame, typed: DataFrame, staged: DataFrame,
     return row.withColumn("passed", (F.col("raw_blank_n") == F.col("typed_null_n"))
                           & (F.col("typed_null_n") == F.col("staged_null_n"))
                           & (F.col("raw_zero_n") == F.col("typed_zero_n")))
+
+
+def shared_keys(sources: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table, the unit keys that more than one of its rows has, with all spellings of each.
+
+    Keys are counted first; spellings are gathered only for the few repeated ones.
+    """
+    reports = []
+    for name, df in sources.items():
+        keyed = df.select(C.unit_key("UNIT_NO").alias("unit_key"), F.col("UNIT_NO").alias("unit_no")).where("unit_key is not null")
+        repeated = keyed.groupBy("unit_key").agg(F.count(F.lit(1)).alias("rows_n")).where("rows_n > 1")
+        spellings = keyed.join(repeated, "unit_key").distinct().groupBy("unit_key", "rows_n").agg(
+            F.sort_array(F.collect_list("unit_no")).alias("unit_nos"))
+        reports.append(spellings.select(F.lit(name).alias("table_name"), "unit_key", "rows_n", "unit_nos"))
+    out = reports[0]
+    for report in reports[1:]:
+        out = out.unionByName(report)
+    return out

@@ -276,3 +276,23 @@ def peak_days(daily: DataFrame, *, days: int = 10) -> DataFrame:
         "season", "service_date", F.rank().over(season.orderBy(F.desc("sales"))).cast("long").alias("day_rank"), "sales",
         F.avg("sales").over(season).alias("avg_daily_sales"), F.count(F.lit(1)).over(season).alias("service_days_n"),
     ).where(F.col("day_rank") <= days)
+
+
+def peak_windows(ferry: DataFrame, *, top: int = 10, parts: int = 64) -> DataFrame:
+    """The windows of each terminal that fewer than `top` windows outsell; ties share a rank and all stay.
+
+    Copies of a row count once. Each terminal's windows are ranked in `parts`
+    parts first: a window that `top` others of its part outsell is out, so few
+    are left to rank together, however many a terminal has.
+    """
+    windows = (
+        ferry.dropDuplicates(["_id"]).where(F.col(TS).isNotNull())
+        .groupBy("terminal", C.time_slot(TS).alias("window_start"))
+        .agg(F.sum("sales_count").alias("sales"), F.sum("redemption_count").alias("redemptions"))
+        .where(F.col("sales").isNotNull())
+    )
+    best = F.desc("sales")
+    in_part = Window.partitionBy("terminal", F.pmod(F.xxhash64("window_start"), F.lit(parts))).orderBy(best)
+    left = windows.withColumn("_rank", F.rank().over(in_part)).where(F.col("_rank") <= top)
+    ranked = left.withColumn("window_rank", F.rank().over(Window.partitionBy("terminal").orderBy(best)).cast("bigint"))
+    return ranked.where(F.col("window_rank") <= top).select("terminal", "window_start", "window_rank", "sales", "redemptions")

@@ -247,3 +247,42 @@ def underutilization_by_specialized(fact: DataFrame) -> DataFrame:
     per = matched.groupBy(C.normalize_name("REF_USING_DIV").alias("using_division"), "specialized_units").agg(
         F.count(F.lit(1)).alias("vehicles_n"), F.count_if(F.col("UTILIZATION") == "Underutilized").alias("underutilized_n"))
     return per.withColumn("underutilization_rate", F.col("underutilized_n") / F.col("vehicles_n"))
+
+
+def _labelled(fact: DataFrame, targets: DataFrame, rate: str) -> DataFrame:
+    """Rows with a utilization label, each with `_below`: strictly below its class target, false without one."""
+    lookup = targets.select(F.col("unit_type").alias("_type"), F.col("target").alias("_target"))
+    labelled = fact.where(F.col("UTILIZATION").isNotNull())
+    return labelled.join(lookup, F.col("UNIT_TYPE") == F.col("_type"), "left").withColumn(
+        "_below", F.coalesce(_below(F.col(rate), F.col("_target")), F.lit(False)))
+
+
+def availability_by_utilization(fact: DataFrame, targets: DataFrame, *, rate: str = RATE) -> DataFrame:
+    """Per utilization label as stored: vehicles, rated ones, pooled availability, and how many miss their target."""
+    return _labelled(fact, targets, rate).groupBy(F.col("UTILIZATION").alias("utilization")).agg(
+        F.count(F.lit(1)).alias("vehicles_n"), F.count(rate).alias("rated_n"), F.avg(rate).alias("availability_rate"),
+        F.count_if("_below").alias("below_target_n"))
+
+
+def rightsizing_candidates(fact: DataFrame, targets: DataFrame, *, rate: str = RATE) -> DataFrame:
+    """Underutilized vehicles below their class target, each with its using division."""
+    return _labelled(fact, targets, rate).where(F.col("_below") & (F.col("UTILIZATION") == config.UNDERUTILIZED)).select(
+        C.normalize_name("REF_USING_DIV").alias("using_division"), F.col("UNIT_NO").alias("unit_no"),
+        F.col("UNIT_TYPE").alias("unit_type"), F.col(rate).alias("availability_ytd"), F.col("_target").alias("target"))
+
+
+def rightsizing_review(fact: DataFrame, targets: DataFrame, *, rate: str = RATE) -> DataFrame:
+    """Per using division: underutilized share, whether it exceeds the whole fleet's, and disposal candidates.
+
+    Vehicles without a using division form a row of their own.
+    """
+    under = F.col("UTILIZATION") == config.UNDERUTILIZED
+    per = _labelled(fact, targets, rate).groupBy(C.normalize_name("REF_USING_DIV").alias("using_division")).agg(
+        F.count(F.lit(1)).alias("vehicles_n"), F.count_if(under).alias("underutilized_n"),
+        F.count_if(under & F.col("_below")).alias("disposal_candidate_n"))
+    # One row per division, so this window stays small.
+    fleet = Window.partitionBy()
+    own = F.col("underutilized_n") / F.col("vehicles_n")
+    return per.select(
+        "using_division", "vehicles_n", "underutilized_n", own.alias("underutilization_rate"),
+        (own > F.sum("underutilized_n").over(fleet) / F.sum("vehicles_n").over(fleet)).alias("above_fleet_average"), "disposal_candidate_n")

@@ -92,14 +92,14 @@ def kpi_scorecard(fact: DataFrame, targets: DataFrame, ferry: DataFrame) -> Data
     )
 
 
-def flatten(scorecard: DataFrame) -> DataFrame:
-    """Scorecard as (metric, number, text) rows.
+def flatten(scorecard: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Scorecard as (metric, number, text) rows, each with the columns named in `keep`.
 
     Class entries become `availability_by_class.<class>.<field>`; the year list
     is one text value. Floating metrics carry a double, counts and text carry
     text, so comparisons can round only what is floating.
     """
-    scalar_cols = [c for c in scorecard.columns if c not in ("availability_by_class", "ferry_complete_years")]
+    scalar_cols = [c for c in scorecard.columns if c not in ("availability_by_class", "ferry_complete_years", *keep)]
     floating = {f.name for f in scorecard.schema.fields if f.dataType.typeName() == "double"}
     entries = [
         F.struct(F.lit(c).alias("metric"),
@@ -110,8 +110,9 @@ def flatten(scorecard: DataFrame) -> DataFrame:
     entries.append(F.struct(
         F.lit("ferry_complete_years").alias("metric"), F.lit(None).cast("double").alias("number"),
         F.to_json(F.col("ferry_complete_years")).alias("text")))
-    fixed = scorecard.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
-    per_class = scorecard.select(F.explode("availability_by_class").alias("k", "v")).select(
+    fixed = scorecard.select(*keep, F.explode(F.array(*entries)).alias("e")).select(*keep, "e.*")
+    per_class = scorecard.select(*keep, F.explode("availability_by_class").alias("k", "v")).select(
+        *keep,
         F.explode(F.array(
             F.struct(F.concat(F.lit("availability_by_class."), "k", F.lit(".availability_rate")).alias("metric"),
                      F.col("v.availability_rate").cast("double").alias("number"),
@@ -123,7 +124,7 @@ def flatten(scorecard: DataFrame) -> DataFrame:
                      F.lit(None).cast("double").alias("number"),
                      F.col("v.target").cast("string").alias("text")),
         )).alias("e")
-    ).select("e.*")
+    ).select(*keep, "e.*")
     return fixed.unionByName(per_class)
 
 

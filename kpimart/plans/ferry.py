@@ -102,3 +102,8 @@ def month_all_years(
 def heatmap_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Sales matrix: weekdays by hour of day."""
     return ferry_kpis.heatmap_matrix(_ferry(spark, folder))
+
+
+def ferry_peak_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """The busiest quarter-hours of each terminal."""
+    return ferry_kpis.peak_windows(_ferry(spark, folder))

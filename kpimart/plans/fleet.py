@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from kpimart import config
 from kpimart.operators import dimensions, fleet_kpis, joins
 from kpimart.sources import tables
-from kpimart.sources.workspace import stored
+from kpimart.sources.workspace import fresh_folder, stored
 
 
 def _fact(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,7 +48,8 @@ def vehicle_fact(spark: SparkSession, folder: str) -> DataFrame:
     """Write the fact as Parquet and return it: every availability row anchored to utilization, with division keys."""
     return stored(joins.vehicle_fact(
         tables.availability(spark, folder), tables.utilization(spark, folder),
-        division_dimension(spark, folder),
+        # Stored first, so that Spark knows how small it is and broadcasts it.
+        stored(division_dimension(spark, folder), "divisions"),
     ), "vehicle-fact")
 
 
@@ -143,3 +144,15 @@ def availability_by_age_band(spark: SparkSession, folder: str) -> DataFrame:
 def underutilization_by_specialized(spark: SparkSession, folder: str) -> DataFrame:
     """Underutilized share of specialized and of other vehicles, per using division."""
     return fleet_kpis.underutilization_by_specialized(_fact(spark, folder))
+
+
+def availability_by_utilization(spark: SparkSession, folder: str) -> DataFrame:
+    """Availability of underutilized vehicles beside that of well-used ones."""
+    return fleet_kpis.availability_by_utilization(_fact(spark, folder), _targets(spark))
+
+
+def rightsizing_review(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the vehicles to discuss as a list at `out`, and return the figures per using division."""
+    candidates = fleet_kpis.rightsizing_candidates(_fact(spark, folder), _targets(spark))
+    candidates.write.mode("overwrite").parquet(out or fresh_folder(spark, "rightsizing-candidates"))
+    return fleet_kpis.rightsizing_review(_fact(spark, folder), _targets(spark))

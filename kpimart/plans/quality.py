@@ -77,6 +77,14 @@ def calendar_gap_check(spark: SparkSession, folder: str) -> DataFrame:
     return checks.calendar_gaps(dimensions.date_spine(spark), tables.ferry(spark, folder))
 
 
+def unit_number_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Unit numbers that several rows of one fleet source share; these multiply vehicles in the join."""
+    return checks.shared_keys({
+        config.AVAILABILITY: tables.availability(spark, folder),
+        config.UTILIZATION: tables.utilization(spark, folder),
+    })
+
+
 def fact_unique_key_check(spark: SparkSession, folder: str) -> DataFrame:
     """One vehicle-fact row per availability row, with unique non-NULL unit numbers."""
     a = tables.availability(spark, folder)
@@ -130,13 +138,13 @@ def kpi_invariant_check(spark: SparkSession, folder: str, expected_max_sales: in
 def snapshot_drift_check(spark: SparkSession, folder: str, snapshot: str | None = None) -> DataFrame:
     """Compare a stored scorecard document with the live scorecard, per metric.
 
-    Without `snapshot`, the live scorecard is first stored as a document in a
-    fresh folder (as a refresh publishes it) and compared with itself re-read.
+    Without `snapshot`, a first run stores its document, and the live scorecard
+    is computed anew.
     """
-    live = kpi_scorecard(spark, folder)
     if snapshot is None:
         snapshot = fresh_folder(spark, "scorecard-snapshot")
-        files.write_json_document(live, snapshot)
+        kpi_scorecard(spark, folder, snapshot)
+    live = kpi_scorecard(spark, folder)
     return scorecard.drift(files.read_json_document(spark, snapshot, live.schema), live)
 
 

@@ -15,7 +15,8 @@ from kpimart.streaming import tickets
 
 
 def _source(spark: SparkSession, folder: str) -> DataFrame:
-    return tickets.ticket_stream(spark, folder, glob=f"{config.FERRY}.parquet", files_per_batch=1)
+    # A pattern matches the table both as one file and as a folder of files.
+    return tickets.ticket_stream(spark, f"{folder.rstrip('/')}/{config.FERRY}.parque[t]", files_per_batch=1000)
 
 
 def ferry_ticket_stream_ingest(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

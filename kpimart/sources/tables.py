@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from kpimart import config
@@ -16,6 +19,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def if_exists(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What `read` opens, or nothing if no one has written it yet."""
+    try:
+        return read()
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def read_sources(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The three fleet and ferry sources by table name."""
     return {name: read_table(spark, folder, name) for name in config.SOURCE_TABLES}

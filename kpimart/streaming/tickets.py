@@ -18,7 +18,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kpimart.functions import columns as C
 from kpimart.operators import ferry_kpis
+from kpimart.sources.tables import if_exists
 
 TICKET_SCHEMA = T.StructType([
     T.StructField("_id", T.LongType()),
@@ -111,11 +111,8 @@ def _partials(spark: SparkSession, out: str) -> DataFrame:
 
 def _latest_base(spark: SparkSession, out: str) -> tuple[DataFrame | None, int]:
     """The newest compacted base and the last batch it folds in (-1 without one)."""
-    try:
-        bases = spark.read.parquet(f"{out}/base")
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
+    bases = if_exists(lambda: spark.read.parquet(f"{out}/base"))
+    if bases is None:
         return None, -1
     upto = bases.agg(F.max("upto")).first()[0]
     if upto is None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from kpimart.operators import checks, dimensions, ferry_kpis, fleet_kpis, joins, profiling, scorecard
 from kpimart.plans import model, quality, streams
-from kpimart.sources import files
+from kpimart.sources import files, versions
 from tests.fixtures import frames
 
 FERRY = "_id bigint, ts timestamp_ntz, redemption_count bigint, sales_count bigint, terminal string"
@@ -131,12 +131,19 @@ def write_sources(spark, folder, few_years):
 def test_model_keeps_its_quarantine_and_a_failed_refresh_publishes_nothing(spark, scratch, few_years):
     write_sources(spark, scratch, few_years)
     model.run_from_sources(spark, scratch, f"{scratch}/model")
-    assert [r.UNIT_NO for r in spark.read.parquet(f"{scratch}/model/quarantine/dq_unmatched_utilization").collect()] == ["99"]
+    assert [r.UNIT_NO for r in versions.read_published(spark, f"{scratch}/model", "quarantine/dq_unmatched_utilization").collect()] == ["99"]
     with pytest.raises(checks.ContractError, match="sales_max"):
         model.run_kpi_refresh(spark, f"{scratch}/model", f"{scratch}/kpis", expected_max_sales=1)
-    assert not os.path.exists(f"{scratch}/kpis")
+    with pytest.raises(FileNotFoundError):
+        versions.current_version(spark, f"{scratch}/kpis")
     model.run_kpi_refresh(spark, f"{scratch}/model", f"{scratch}/kpis", expected_max_sales=300)
-    assert os.path.exists(f"{scratch}/kpis/kpi/kpi_values")
+    first = versions.current_version(spark, f"{scratch}/kpis")
+    assert os.path.exists(f"{first}/kpi/kpi_values")
+    with pytest.raises(checks.ContractError):
+        model.run_kpi_refresh(spark, f"{scratch}/model", f"{scratch}/kpis", expected_max_sales=1)
+    assert versions.current_version(spark, f"{scratch}/kpis") == first
+    model.run_kpi_refresh(spark, f"{scratch}/model", f"{scratch}/kpis", expected_max_sales=300)
+    assert versions.current_version(spark, f"{scratch}/kpis") != first
 
 
 def test_contract_checks_can_fail_a_run(spark, scratch, few_years):
