@@ -23,7 +23,7 @@ DERIVED = "record_type string, record_id string, refers_to string, headers map<s
 _DERIVED = pa.schema([("record_type", pa.string()), ("record_id", pa.string()), ("refers_to", pa.string()),
                       ("headers", pa.map_(pa.string(), pa.string())), ("block", pa.binary())])
 
-_HIDDEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template|title)\b.*?</\1\s*>|<!\[CDATA\[.*?\]\]>", re.S | re.I)
+_HIDDEN = re.compile(r"<!--|<!\[CDATA\[|<(?:script|style|noscript|template|title)\b", re.I)
 # Elements that start a new line.
 _LINES = re.compile(r"<(?:/?(?:p|div|article|section|header|footer|nav|ul|ol|li|table|tr|h[1-6]|blockquote|pre|form)|br|hr)\b[^>]*>", re.I)
 _TAG = re.compile(r"<[/!?a-zA-Z][^>]*>")
@@ -32,9 +32,28 @@ _BREAKS = re.compile(r" ?\n[ \n]*")
 _CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.I)
 
 
+def _without_hidden(markup: str) -> str:
+    """Comments, scripts and the like become a space. Ends are sought from left to right, and a missing one only once."""
+    shown, begin, at, unclosed = [], 0, 0, set()
+    while found := _HIDDEN.search(markup, at):
+        at, kind = found.end(), found[0].lower()
+        if kind in unclosed:
+            continue
+        closing = {"<!--": "-->", "<![cdata[": r"\]\]>"}.get(kind, rf"</{kind[1:]}\s*>")
+        end = re.compile(closing, re.I).search(markup, at)
+        if end:
+            shown.append(markup[begin:found.start()])
+            begin = at = end.end()
+        else:
+            unclosed.add(kind)
+    return " ".join([*shown, markup[begin:]])
+
+
 def page_text(markup: str) -> str:
     """The visible text of HTML: a line per block element, single spaces, entities resolved."""
-    text = _TAG.sub("", _LINES.sub("\n", _HIDDEN.sub(" ", _GAPS.sub(" ", markup.replace("\n", " ")))))
+    # After the last > there are no whole tags to look for.
+    tagged, close, rest = _without_hidden(_GAPS.sub(" ", markup.replace("\n", " "))).rpartition(">")
+    text = _TAG.sub("", _LINES.sub("\n", tagged + close)) + rest
     return _BREAKS.sub("\n", _GAPS.sub(" ", html.unescape(text))).strip()
 
 

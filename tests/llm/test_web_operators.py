@@ -1,3 +1,4 @@
+import time
 import pytest
 
 from kpimart.llm import token_rollup, url_aliases, warc_derivatives
@@ -65,3 +66,11 @@ def test_rollup_counts_each_batch_once(spark, scratch):
     assert [tuple(r) for r in token_rollup.totals(spark, scratch).collect()] == [("a", "en", "t", 1, 12)]
     with pytest.raises(Exception, match="unknown change"):
         token_rollup.commit_batch(changes(("drop", "a", "en", "t", 1, 1)), scratch, 4)
+
+
+def test_unclosed_tags_take_no_longer_than_closed_ones():
+    begun = time.monotonic()
+    assert warc_derivatives.page_text("a<script>b</SCRIPT >c<!-- d -->e<style>f") == "a c ef"
+    assert warc_derivatives.page_text("x" + "<script>" * 100_000 + "y") == "xy"
+    assert warc_derivatives.page_text("<p" * 100_000).startswith("<p<p")
+    assert time.monotonic() - begun < 20
