@@ -271,3 +271,27 @@ def shared_keys(sources: Mapping[str, DataFrame]) -> DataFrame:
     for report in reports[1:]:
         out = out.unionByName(report)
     return out
+
+
+def _spelling(name: str) -> Column:
+    """A make or model without the differences that case and white space make."""
+    return F.upper(F.trim(F.regexp_replace(name, r"[ \t-\r]+", " ")))
+
+
+def attribute_conflicts(availability: DataFrame, utilization: DataFrame) -> DataFrame:
+    """One row per attribute in which two rows with the same unit key disagree.
+
+    Model years are compared as numbers, makes and models regardless of case
+    and spacing; a NULL disagrees with nothing. Values are returned as stored.
+    """
+
+    def side(df: DataFrame, prefix: str) -> DataFrame:
+        seen = {"YEAR": F.col("YEAR").cast("string"), "MAKE": _spelling("MAKE"), "MODEL": _spelling("MODEL")}
+        parts = [F.struct(F.lit(name).alias("name"), F.col(name).cast("string").alias("stored"), value.alias("seen")) for name, value in seen.items()]
+        return df.select(C.unit_key("UNIT_NO").alias("unit_key"), F.col("_id").alias(f"{prefix}_id"), F.array(*parts).alias(prefix)).where("unit_key is not null")
+
+    pairs = side(availability, "availability").join(side(utilization, "utilization"), "unit_key")
+    each = pairs.select("unit_key", "availability_id", "utilization_id", F.explode(F.arrays_zip("availability", "utilization")).alias("pair"))
+    return each.where("pair.availability.seen != pair.utilization.seen").select(
+        "unit_key", "availability_id", "utilization_id", F.col("pair.availability.name").alias("attribute"),
+        F.col("pair.availability.stored").alias("availability_value"), F.col("pair.utilization.stored").alias("utilization_value"))

@@ -296,3 +296,36 @@ def peak_windows(ferry: DataFrame, *, top: int = 10, parts: int = 64) -> DataFra
     left = windows.withColumn("_rank", F.rank().over(in_part)).where(F.col("_rank") <= top)
     ranked = left.withColumn("window_rank", F.rank().over(Window.partitionBy("terminal").orderBy(best)).cast("bigint"))
     return ranked.where(F.col("window_rank") <= top).select("terminal", "window_start", "window_rank", "sales", "redemptions")
+
+
+def service_days(ferry: DataFrame) -> DataFrame:
+    """Sales per terminal and date, for dates with any count of sales. Copies of a row count once."""
+    return (
+        ferry.where(F.col(TS).isNotNull()).dropDuplicates(["_id"])
+        .groupBy("terminal", F.to_date(TS).alias("service_date"))
+        .agg(F.sum(SALES).alias("sales"))
+        .where(F.col("sales").isNotNull())
+    )
+
+
+def outstanding_tickets(ferry: DataFrame) -> DataFrame:
+    """Per date, how many tickets were sold but not yet redeemed as the day went on.
+
+    The count after each quarter-hour is the day's sales minus its redemptions
+    so far: signed, over all terminals. Copies of a row count once, rows without
+    a time are left out, and NULL counts add nothing.
+    """
+    windows = (
+        ferry.where(F.col(TS).isNotNull()).dropDuplicates(["_id"])
+        .groupBy(C.time_slot(TS).alias("window_start"))
+        .agg(F.coalesce(F.sum(SALES), F.lit(0)).alias("sales"), F.coalesce(F.sum(REDEMPTIONS), F.lit(0)).alias("redemptions"))
+        .withColumn("service_date", F.to_date("window_start"))
+    )
+    # A date has at most 96 quarter-hours, whatever the number of tickets.
+    so_far = Window.partitionBy("service_date").orderBy("window_start")
+    outstanding = F.sum(F.col("sales") - F.col("redemptions")).over(so_far)
+    earliest_peak = F.min(F.struct(-F.col("outstanding"), F.col("window_start")))
+    return windows.withColumn("outstanding", outstanding).groupBy("service_date").agg(
+        F.sum("sales").alias("sales"), F.sum("redemptions").alias("redemptions"),
+        F.max("outstanding").alias("peak_outstanding"), earliest_peak["window_start"].alias("peak_window"),
+        F.min("outstanding").alias("lowest_outstanding"), F.max_by("outstanding", "window_start").alias("closing_outstanding"))

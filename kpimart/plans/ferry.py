@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from kpimart import config
-from kpimart.operators import dimensions, ferry_kpis
+from kpimart.operators import dimensions, ferry_kpis, forecast
 from kpimart.sources import tables
+from kpimart.sources.workspace import stored
 
 
 def _ferry(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,3 +108,13 @@ def heatmap_matrix(spark: SparkSession, folder: str) -> DataFrame:
 def ferry_peak_windows(spark: SparkSession, folder: str) -> DataFrame:
     """The busiest quarter-hours of each terminal."""
     return ferry_kpis.peak_windows(_ferry(spark, folder))
+
+
+def outstanding_tickets(spark: SparkSession, folder: str) -> DataFrame:
+    """Tickets sold but not yet redeemed through each day: a steady surplus is advance sales, one that closes is a time lag."""
+    return ferry_kpis.outstanding_tickets(_ferry(spark, folder))
+
+
+def ferry_demand_forecast(spark: SparkSession, folder: str, year: int = config.COMPLETE_YEARS[1]) -> DataFrame:
+    """Daily sales forecasts of each terminal for one year, made from the years before and shown beside the actual sales."""
+    return forecast.forecast_days(stored(ferry_kpis.service_days(_ferry(spark, folder)), "service-days"), year)

@@ -85,6 +85,11 @@ def unit_number_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     })
 
 
+def vehicle_source_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Matched vehicles whose model year, make or model differ between the sources: perhaps false matches."""
+    return checks.attribute_conflicts(tables.availability(spark, folder), tables.utilization(spark, folder))
+
+
 def fact_unique_key_check(spark: SparkSession, folder: str) -> DataFrame:
     """One vehicle-fact row per availability row, with unique non-NULL unit numbers."""
     a = tables.availability(spark, folder)

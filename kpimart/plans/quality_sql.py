@@ -170,6 +170,27 @@ SELECT terminal, CAST(ts AS DATE) AS service_date,
 FROM ferry_tickets WHERE ts IS NOT NULL GROUP BY 1, 2
 """
 
+OUTSTANDING_TICKETS = """
+WITH windows AS (
+  SELECT time_bucket(INTERVAL 15 MINUTE, ts) AS w, coalesce(sum(sales_count), 0) AS s, coalesce(sum(redemption_count), 0) AS r
+  FROM (SELECT DISTINCT * FROM ferry_tickets) WHERE ts IS NOT NULL GROUP BY 1),
+running AS (
+  SELECT CAST(w AS DATE) AS d, *, sum(s - r) OVER (PARTITION BY CAST(w AS DATE) ORDER BY w) AS open_n FROM windows)
+SELECT d AS service_date, CAST(sum(s) AS BIGINT) AS sales, CAST(sum(r) AS BIGINT) AS redemptions,
+       CAST(max(open_n) AS BIGINT) AS peak_outstanding, first(w ORDER BY open_n DESC, w) AS peak_window,
+       CAST(min(open_n) AS BIGINT) AS lowest_outstanding, CAST(sum(s) - sum(r) AS BIGINT) AS closing_outstanding
+FROM running GROUP BY d
+"""
+
+_PLAIN = "upper(trim(regexp_replace({c}, '[ \\t-\\r]+', ' ', 'g')))"
+
+VEHICLE_SOURCE_CONFLICTS = "\nUNION ALL\n".join(f"""
+SELECT a.k AS unit_key, a._id AS availability_id, u._id AS utilization_id, '{name}' AS attribute,
+       CAST(a.{name} AS VARCHAR) AS availability_value, CAST(u.{name} AS VARCHAR) AS utilization_value
+FROM (SELECT *, {_KEY} AS k FROM vehicle_availability) a JOIN (SELECT *, {_KEY} AS k FROM vehicle_utilization) u ON a.k = u.k
+WHERE {_PLAIN.format(c=f'CAST(a.{name} AS VARCHAR)')} <> {_PLAIN.format(c=f'CAST(u.{name} AS VARCHAR)')}
+""" for name in ("YEAR", "MAKE", "MODEL"))
+
 # Report name -> reference SQL.
 QUALITY_SQL = {
     "range_contract_check": RANGE_CONTRACT_CHECK,
@@ -184,6 +205,8 @@ QUALITY_SQL = {
     "source_profile_validate": SOURCE_PROFILE_VALIDATE,
     "ferry_slot_stream_totals": SLOT_STREAM_TOTALS,
     "ferry_daily_stream_totals": DAILY_STREAM_TOTALS,
+    "outstanding_tickets": OUTSTANDING_TICKETS,
+    "vehicle_source_conflicts": VEHICLE_SOURCE_CONFLICTS,
 }
 
 # Reports whose inputs are first exported as CSV or whose expectations are

@@ -6,10 +6,10 @@ import os
 import duckdb
 import pytest
 
-from kpimart.plans import quality, streams
+from kpimart.plans import ferry, quality, streams
 from kpimart.plans.quality_sql import QUALITY_SQL
 
-REPORTS = {n: getattr(quality, n, None) or getattr(streams, n) for n in QUALITY_SQL}
+REPORTS = {n: next(getattr(m, n) for m in (quality, streams, ferry) if hasattr(m, n)) for n in QUALITY_SQL}
 SETS = ["sf0.001", "odd"]
 
 
