@@ -9,8 +9,9 @@ reject does not shape the ranges.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kpimart.llm import text_measures as M
@@ -18,14 +19,13 @@ from kpimart.sources.workspace import stored
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
-#: Per measure: its value, and the narrowest spread a group can have. Groups
-#: whose documents are nearly all alike would otherwise reject any difference.
-RATIOS: dict[str, tuple[str, float]] = {
-    "symbols_per_word": ("n_symbols / nullif(n_words, 0)", 0.03),
-    "repeated_share": ("n_repeat_words / nullif(n_words, 0)", 0.06),
-    # One or two repeated lines, such as a greeting, say nothing about a text.
-    "repeated_lines_per_word": ("greatest(n_dup_lines - 2, 0) / nullif(n_words, 0)", 0.02),
-    "word_length": ("word_chars / nullif(n_words, 0)", 0.6),
+#: Counts that are judged per word, each with the quantiles that bound its usual range.
+#: Most texts repeat nothing, so the middle half says nothing about repetition.
+RANGES: dict[str, tuple[float, float]] = {
+    "n_symbols": (0.25, 0.75),
+    "word_chars": (0.25, 0.75),
+    "n_repeat_words": (0.05, 0.95),
+    "n_dup_lines": (0.05, 0.95),
 }
 
 
@@ -42,26 +42,40 @@ def measure(docs: DataFrame, carry: Sequence[str]) -> DataFrame:
     ).withColumn("base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")))
 
 
-def group_limits(measured: DataFrame, *, reach: float = 3.0, group_size: int = 200, precision: int = 800) -> DataFrame:
-    """Per language and source: the lowest and highest usual value of each ratio.
+def group_limits(measured: DataFrame, *, reach: float = 3.0, language_weight: int = 200, precision: int = 800) -> DataFrame:
+    """Per language and source: the lowest and highest usual value of each count per word.
 
-    The range is the middle half of the group, widened by `reach` times its
-    width. Groups under `group_size` documents use the merged sketches of their
-    language. precision: the sketches' size parameter.
+    The usual range, read from the group's sketches, is widened by `reach` times
+    its width. Rates that the length of a typical text cannot tell apart (three
+    events in its words) are the least width. Quantiles of the language count
+    like `language_weight` documents beside those of the group, so small
+    groups lean on their language. precision: the sketches' size parameter.
     """
-    healthy = measured.where(~F.col("base_failed"))
-    sketches = healthy.groupBy("lang", "source").agg(
-        F.count(F.lit(1)).alias("docs_n"),
-        *[F.kll_sketch_agg_double(F.expr(value), F.lit(precision)).alias(name) for name, (value, _) in RATIOS.items()])
-    by_lang = sketches.groupBy("lang").agg(*[F.kll_merge_agg_double(name, F.lit(precision)).alias(f"lang_{name}") for name in RATIOS])
+    size = F.lit(precision)
+    values = {"n_words": F.col("n_words").cast("double"), **{name: F.col(name) / F.col("n_words") for name in RANGES}}
+    sketches = measured.where(~F.col("base_failed")).groupBy("lang", "source").agg(
+        F.count(F.lit(1)).alias("docs_n"), *[F.kll_sketch_agg_double(value, size).alias(name) for name, value in values.items()])
+    by_lang = sketches.groupBy("lang").agg(*[F.kll_merge_agg_double(name, size).alias(f"lang_{name}") for name in values])
     both = sketches.alias("s").join(by_lang.alias("l"), F.col("s.lang").eqNullSafe(F.col("l.lang")))
+
+    def quantile(name: str, rank: float) -> Column:
+        own, wider = (F.kll_sketch_get_quantile_double(sketch, F.lit(rank)) for sketch in (name, f"lang_{name}"))
+        return (F.col("docs_n") * own + language_weight * wider) / (F.col("docs_n") + language_weight)
+
+    ends = [quantile(name, rank).alias(f"{name}_{end}") for name, ranks in RANGES.items() for end, rank in zip(("low", "high"), ranks)]
+    usual = both.select("s.lang", "s.source", quantile("n_words", 0.5).alias("typical_words"), *ends)
     limits = []
-    for name, (_, narrowest) in RATIOS.items():
-        sketch = F.when(F.col("docs_n") >= group_size, F.col(name)).otherwise(F.col(f"lang_{name}"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        width = reach * F.greatest(high - low, F.lit(narrowest))
+    for name in RANGES:
+        low, high = F.col(f"{name}_low"), F.col(f"{name}_high")
+        width = reach * F.greatest(high - low, 3 / F.col("typical_words"))
         limits += [(low - width).alias(f"{name}_low"), (high + width).alias(f"{name}_high")]
-    return both.select("s.lang", "s.source", *limits)
+    return usual.select("lang", "source", *limits)
+
+
+def _usual(name: str, doubt: float = 3.0) -> Column:
+    """Whether a count fits its limits, give or take `doubt` times the chance error of a count, which matters in short texts."""
+    count, chance = F.col(name), doubt * F.sqrt(name)
+    return (count + chance >= F.col(f"{name}_low") * F.col("n_words")) & (count - chance <= F.col(f"{name}_high") * F.col("n_words"))
 
 
 def judge_documents(docs: DataFrame, carry: Sequence[str] = ("doc_id",), **limits) -> DataFrame:
@@ -78,9 +92,7 @@ def judge_documents(docs: DataFrame, carry: Sequence[str] = ("doc_id",), **limit
     measured = stored(measure(docs, carry), "measured")
     ranges = stored(group_limits(measured, **limits), "limits")
     same_group = F.col("m.lang").eqNullSafe(F.col("r.lang")) & F.col("m.source").eqNullSafe(F.col("r.source"))
-    usual = F.lit(True)
-    for name, (value, _) in RATIOS.items():
-        usual = usual & F.expr(value).between(F.col(f"{name}_low"), F.col(f"{name}_high"))
+    usual = reduce(Column.__and__, [_usual(name) for name in RANGES])
     return measured.alias("m").join(ranges.alias("r"), same_group, "left").select(
         "doc", *COUNTS, "base_failed",
         F.when(F.col("base_failed"), False).otherwise(F.coalesce(usual, F.lit(True))).alias("kept"))
