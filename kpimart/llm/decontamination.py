@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kpimart.sources.workspace import stored
+
 Q = 8
 #: Longer items give overlapping patterns of this many characters, so that parts of them are found.
 WINDOW = 80
@@ -221,7 +223,9 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         return texts.mapInArrow(scan, LEAKS)
 
     for block in _blocks(benchmark):
-        found.append(search(spark.sparkContext.broadcast(Patterns(block))))
+        shared = spark.sparkContext.broadcast(Patterns(block))
+        found.append(stored(search(shared), "leaks"))
+        shared.destroy()  # only one block at a time takes memory
     if not found:
         return spark.createDataFrame([], LEAKS)
     return reduce(DataFrame.union, found).groupBy("doc_id", "item_id").agg(

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import secrets
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,9 +29,14 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+@cache
 def surrogate_key() -> str:
-    """The secret that stand-ins for personal data depend on; set SURROGATE_KEY to keep it private."""
-    return os.environ.get("SURROGATE_KEY", "kpimart")
+    """The secret that stand-ins for personal data depend on.
+
+    Set SURROGATE_KEY to get the same stand-ins in every run. Without it, each
+    process draws a random key, so that nobody can test guesses.
+    """
+    return os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
 
 
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
