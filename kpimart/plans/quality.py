@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpimart import config
@@ -113,8 +113,10 @@ def unit_key_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def derived_column_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored ferry slot and gap against their formulas."""
-    return checks.derived_column_check(ferry_kpis.event_fact(tables.ferry(spark, folder)))
+    """Stored ferry slot and gap against their formulas, read back from the written fact."""
+    fact = ferry_kpis.event_fact(tables.ferry(spark, folder))
+    written = stored(fact.select("ts", "ts_15", "sales_count", "redemption_count", "sales_redemption_gap"), "event-fact")
+    return checks.derived_column_check(written)
 
 
 def period_coverage_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -199,37 +201,41 @@ def profile_report(spark: SparkSession, folder: str) -> DataFrame:
     """One profile document over the three raw sources."""
     src = source_tables(spark, folder)
     a, u, f = src[config.AVAILABILITY], src[config.UTILIZATION], src[config.FERRY]
-    counts = profiling.table_row_counts(src).agg(
-        F.map_from_entries(F.sort_array(F.collect_list(F.struct("table_name", "row_count")))).alias("row_counts"))
-    rate = F.col("AVAILABILITY_YTD")
+    rows, rate = F.count(F.lit(1)), F.col("AVAILABILITY_YTD")
+
+    def share(part: Column) -> Column:
+        return F.try_divide(part.cast("double"), rows.cast("double"))
+
+    # All exact figures of a table come from one aggregate.
     avail = a.agg(
-        F.count_if(rate.isNull()).alias("availability_null_count"),
-        F.count(rate).alias("availability_non_null"),
-        F.bround(F.try_divide(F.count_if(rate.isNull()).cast("double"), F.count(F.lit(1)).cast("double")), 4)
-        .alias("availability_null_pct"),
+        rows.alias("availability_rows"),
+        F.count_if(rate.isNull()).alias("availability_null_count"), F.count(rate).alias("availability_non_null"),
+        F.bround(share(F.count_if(rate.isNull())), 4).alias("availability_null_pct"),
+        F.min(rate).alias("availability_min"), F.max(rate).alias("availability_max"),
+        F.min("YEAR").alias("year_min"), F.max("YEAR").alias("year_max"),
+        F.count_distinct("OWNER_DIVISION").alias("distinct_owner_division"),
+        F.count_distinct("CATEGORY_CLASS").alias("distinct_category_class"),
+        F.count_distinct("STATUS_DESC").alias("distinct_status_desc"),
     )
-    ranges = profiling.value_ranges(a, f)
-    skew = profiling.skew_profile(f).agg(
-        F.max(F.when(F.col("column_name") == "sales_count", F.col("median"))).alias("ferry_sales_median"),
-        F.max(F.when(F.col("column_name") == "sales_count", F.col("max"))).alias("ferry_sales_max"),
-        F.max(F.when(F.col("column_name") == "redemption_count", F.col("median"))).alias("ferry_redemption_median"),
-        F.max(F.when(F.col("column_name") == "redemption_count", F.col("max"))).alias("ferry_redemption_max"),
-    )
-    raw_rate = fleet.raw_underutilization_rate(spark, folder)
-    domains = profiling.domain_cardinality(a)
-    summary = profiling.column_summary(src)
+    underutilized = F.count_if(F.col("UTILIZATION") == config.UNDERUTILIZED)
+    use = u.agg(rows.alias("underutilized_total"), underutilized.alias("underutilized_count"), share(underutilized).alias("underutilized_rate"))
+    tickets = f.agg(rows.alias("ferry_rows"), F.min("ts").alias("ferry_timestamp_min"), F.max("ts").alias("ferry_timestamp_max"))
+    skew = profiling.skew_profile(f).agg(*[
+        F.max(F.when(F.col("column_name") == column, F.col(figure))).alias(f"ferry_{short}_{figure}")
+        for column, short in (("sales_count", "sales"), ("redemption_count", "redemption")) for figure in ("median", "max")])
     entry = F.struct(*[F.col(c) for c in profiling.SUMMARY_FIELDS])
-    per_table = summary.groupBy("table_name").agg(F.sort_array(F.collect_list(entry)).alias("rows"))
+    per_table = profiling.column_summary(src).groupBy("table_name").agg(F.sort_array(F.collect_list(entry)).alias("rows"))
     summaries = per_table.agg(
         F.map_from_entries(F.sort_array(F.collect_list(F.struct("table_name", "rows")))).alias("summaries"))
-    columns = [
-        "row_counts", "availability_null_count", "availability_non_null", "availability_null_pct",
+    counts = {config.AVAILABILITY: "availability_rows", config.UTILIZATION: "underutilized_total", config.FERRY: "ferry_rows"}
+    return one_row([avail, use, tickets, skew, summaries]).select(
+        F.create_map(*[c for name in sorted(counts) for c in (F.lit(name), F.col(counts[name]))]).alias("row_counts"),
+        "availability_null_count", "availability_non_null", "availability_null_pct",
         "availability_min", "availability_max", "ferry_sales_median", "ferry_sales_max",
         "ferry_redemption_median", "ferry_redemption_max", "underutilized_count", "underutilized_total",
         "underutilized_rate", "distinct_owner_division", "distinct_category_class", "distinct_status_desc",
         "year_min", "year_max", "ferry_timestamp_min", "ferry_timestamp_max", "summaries",
-    ]
-    return one_row([counts, avail, ranges, skew, raw_rate, domains, summaries], columns)
+    )
 
 
 # Rules of the source validation: table, column, rule kind and its argument.

@@ -7,12 +7,6 @@ from kpimart.operators import dimensions, fleet_kpis, joins
 from .fixtures import frames
 
 
-@pytest.fixture(scope="module")
-def model(spark):
-    a, u = frames(spark)
-    return a, u, joins.vehicle_rows(a, u), dimensions.class_targets(spark)
-
-
 def test_division_dimension_keys_in_name_order(spark, model):
     a, u, _, _ = model
     dim = dimensions.division_dimension([a.select("OWNER_DIVISION"), u.select("REF_USING_DIV")])

@@ -9,7 +9,7 @@ import pytest
 from kpimart.operators import checks, ferry_kpis, forecast
 from kpimart.plans import ferry
 from kpimart.sources import tables
-from tests.test_reports import ferry_rows
+from tests.fixtures import ferry_rows
 
 DAYS = "terminal string, service_date date, sales bigint"
 

@@ -9,22 +9,7 @@ from pyspark.sql import functions as F
 from kpimart.operators import checks, dimensions, ferry_kpis, fleet_kpis, joins, profiling, scorecard
 from kpimart.plans import model, quality, streams
 from kpimart.sources import files, versions
-from tests.fixtures import frames
-
-FERRY = "_id bigint, ts timestamp_ntz, redemption_count bigint, sales_count bigint, terminal string"
-
-
-def ferry_rows(spark, *rows):
-    """Rows of (time, sales, redemptions, terminal)."""
-    return spark.createDataFrame([(i, t, r, s, k) for i, (t, s, r, k) in enumerate(rows)], FERRY)
-
-
-@pytest.fixture
-def few_years(spark):
-    """2018 is missing; 2015 and 2026 are incomplete years."""
-    at = [(2015, 7, 50, 1), (2016, 7, 100, 90), (2017, 1, 150, 160), (2019, 7, 300, 10), (2020, 7, 60, 70), (2026, 1, 40, 2)]
-    return ferry_rows(spark, *[(dt.datetime(y, m, 6, 9, 20), s, r, "A") for y, m, s, r in at], (None, 7, 8, "B"))
-
+from tests.fixtures import ferry_rows, frames
 
 def test_yearly_growth_with_a_missing_year(few_years):
     reported = {r.year: r for r in ferry_kpis.year_over_year(few_years).collect()}
