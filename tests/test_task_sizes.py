@@ -3,6 +3,7 @@
 import datetime as dt
 from pathlib import Path
 
+from kpimart.operators import ordering
 from kpimart.plans import model
 from kpimart.sources import files
 
@@ -21,3 +22,12 @@ def test_csv_copies_are_compressed(spark, scratch):
     assert parts and all(p.name.endswith(".csv.gz") for p in parts)
     back = files.read_typed_csv(spark, f"{scratch}/csv/tickets", {}, schema=written.schema)
     assert sorted(back.collect()) == sorted(written.collect())
+
+
+def test_sorting_takes_a_bounded_number_of_rows_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(config, "ROWS_PER_TASK", 50)
+    times = [dt.datetime(2020, 1, 1) + dt.timedelta(hours=i * 37 % 500) for i in range(500)]
+    parts = ordering.in_stretches(tickets_of(spark, *times), ["ts", "_id"]).select("ts").rdd.glom().collect()
+    parts = [[r.ts for r in part] for part in parts if part]
+    assert len(parts) > 5 and max(map(len, parts)) <= 150
+    assert sum(parts, []) == sorted(times)
