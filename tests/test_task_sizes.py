@@ -3,11 +3,13 @@
 import datetime as dt
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from kpimart.operators import ordering
 from kpimart.plans import model
-from kpimart.sources import files
+from kpimart.sources import files, versions
 
-from tests.fixtures import ferry_rows
+from tests.fixtures import ferry_rows, frames
 
 
 def tickets_of(spark, *times):
@@ -31,3 +33,17 @@ def test_sorting_takes_a_bounded_number_of_rows_at_a_time(spark, monkeypatch):
     parts = [[r.ts for r in part] for part in parts if part]
     assert len(parts) > 5 and max(map(len, parts)) <= 150
     assert sum(parts, []) == sorted(times)
+
+
+def ferry_fact_files(spark, folder, *times):
+    """Rows, first and last time of each file of a published ferry fact."""
+    model.run_star_schema(*frames(spark), tickets_of(spark, *times), folder)
+    fact = versions.read_published(spark, folder, "fact_ferry")
+    return fact.groupBy(F.input_file_name()).agg(F.count("*").alias("n"), F.min("ts").alias("first"), F.max("ts").alias("last")).collect()
+
+
+def test_each_file_of_the_ferry_fact_holds_one_stretch_of_time(spark, scratch, monkeypatch):
+    monkeypatch.setattr(config, "ROWS_PER_TASK", 50)
+    found = sorted(ferry_fact_files(spark, scratch, *[dt.datetime(2016 + i % 10, 1, 1) + dt.timedelta(hours=i) for i in range(300)]), key=lambda f: f.first)
+    assert len(found) > 3 and sum(f.n for f in found) == 300
+    assert all(a.last <= b.first for a, b in zip(found, found[1:]))
