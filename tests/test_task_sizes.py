@@ -47,3 +47,9 @@ def test_each_file_of_the_ferry_fact_holds_one_stretch_of_time(spark, scratch, m
     found = sorted(ferry_fact_files(spark, scratch, *[dt.datetime(2016 + i % 10, 1, 1) + dt.timedelta(hours=i) for i in range(300)]), key=lambda f: f.first)
     assert len(found) > 3 and sum(f.n for f in found) == 300
     assert all(a.last <= b.first for a, b in zip(found, found[1:]))
+
+
+def test_tickets_without_a_time_are_divided_too(spark, scratch, monkeypatch):
+    monkeypatch.setattr(config, "ROWS_PER_TASK", 50)
+    found = ferry_fact_files(spark, scratch, *[None] * 300)
+    assert sum(f.n for f in found) == 300 and max(f.n for f in found) <= 150
