@@ -86,10 +86,11 @@ def kpi_snapshot_history(spark: SparkSession, folder: str, store: str | None = N
     targets, utilization = dimensions.class_targets(spark), tables.utilization(spark, folder)
     first, last = config.COMPLETE_YEARS
     days = [date(year, 12, 31) for year in range(first, last + 1)]
+    # A vehicle's matches are the same on every date, so the two sources are joined once.
+    fact = stored(joins.vehicle_rows(tables.availability(spark, folder), utilization).where(F.col("IN_SERV_DT") <= F.lit(days[-1])).select(
+        "IN_SERV_DT", "UNIT_NO", "UNIT_TYPE", "AVAILABILITY_YTD", "UTILIZATION"), "scorecard-fact")
     for day in days:
-        vehicles = tables.availability(spark, folder).where(F.col("IN_SERV_DT") <= F.lit(day))
         tickets = tables.ferry(spark, folder).where(F.col("ts") < F.lit(day + timedelta(1)).cast("timestamp_ntz"))
-        fact = stored(joins.vehicle_rows(vehicles, utilization).select("UNIT_NO", "UNIT_TYPE", "AVAILABILITY_YTD", "UTILIZATION"), "scorecard-fact")
-        card = scorecard.kpi_scorecard(fact, targets, tickets)
+        card = scorecard.kpi_scorecard(fact.where(F.col("IN_SERV_DT") <= F.lit(day)), targets, tickets)
         take_snapshot(card, store, day)
     return snapshot_changes(spark, [f"{store}/{day.isoformat()}" for day in days], card)

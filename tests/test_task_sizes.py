@@ -5,7 +5,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from kpimart.operators import ordering
+from kpimart.operators import dimensions, joins, ordering
 from kpimart.plans import model
 from kpimart.sources import files, versions
 
@@ -53,3 +53,10 @@ def test_tickets_without_a_time_are_divided_too(spark, scratch, monkeypatch):
     monkeypatch.setattr(config, "ROWS_PER_TASK", 50)
     found = ferry_fact_files(spark, scratch, *[None] * 300)
     assert sum(f.n for f in found) == 300 and max(f.n for f in found) <= 150
+
+
+def test_the_targets_go_to_the_vehicles_and_not_the_other_way(spark, scratch):
+    joins.vehicle_rows(*frames(spark)).write.parquet(f"{scratch}/fact")
+    joined = joins.attach_targets(spark.read.parquet(f"{scratch}/fact"), dimensions.class_targets(spark))
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "BuildRight" in plan and "BuildLeft" not in plan
