@@ -30,7 +30,7 @@ def ferry_slot_stream_totals(spark: SparkSession, folder: str, out: str | None =
     """Per terminal and quarter-hour slot: sums and rows, every late row counted."""
     out = out or fresh_folder(spark, "slot-totals")
     tickets.start_rollup(_source(spark, folder), out, f"{out}/checkpoint",
-                         tickets.SLOT_KEYS, rows_name="rows_n").awaitTermination()
+                         tickets.SLOT_KEYS, rows_name="rows_n", fine=True).awaitTermination()
     return tickets.read_rollup(spark, out, tickets.SLOT_KEYS, rows_name="rows_n")
 
 

@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kpimart.functions import columns as C
 from kpimart.operators import ferry_kpis
+from kpimart.operators.ordering import tasks_for
 from kpimart.sources.tables import if_exists
 
 TICKET_SCHEMA = T.StructType([
@@ -82,10 +83,13 @@ DAY_KEYS: Mapping[str, Callable[[], Column]] = {
 }
 
 
-def _partial(batch: DataFrame, keys: Mapping[str, Callable[[], Column]], rows_name: str) -> DataFrame:
+def _partial(batch: DataFrame, keys: Mapping[str, Callable[[], Column]], rows_name: str, fine: bool) -> DataFrame:
+    keyed = batch.where(F.col("ts").isNotNull()).select(
+        *[make().alias(name) for name, make in keys.items()], "sales_count", "redemption_count")
+    if fine:
+        keyed = keyed.repartition(tasks_for(batch), *keys)
     return (
-        batch.where(F.col("ts").isNotNull())
-        .groupBy(*[make().alias(name) for name, make in keys.items()])
+        keyed.groupBy(*keys)
         .agg(F.sum("sales_count").alias("sales"), F.sum("redemption_count").alias("redemptions"),
              F.count(F.lit(1)).alias(rows_name))
     )
@@ -93,12 +97,16 @@ def _partial(batch: DataFrame, keys: Mapping[str, Callable[[], Column]], rows_na
 
 def start_rollup(
     stream: DataFrame, out: str, checkpoint: str, keys: Mapping[str, Callable[[], Column]],
-    *, rows_name: str = "rows_n", available_now: bool = True,
+    *, rows_name: str = "rows_n", available_now: bool = True, fine: bool = False,
 ) -> StreamingQuery:
-    """Maintain per-key sums of the ticket stream as idempotent per-batch partials."""
+    """Maintain per-key sums of the ticket stream as idempotent per-batch partials.
+
+    fine: few rows share a key. Each task then sums a share of the keys; summing
+    before the shuffle would save little and hold all keys of a task's input at once.
+    """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        partial = _partial(batch, keys, rows_name)
+        partial = _partial(batch, keys, rows_name, fine)
         partial.write.mode("overwrite").parquet(f"{out}/partials/batch={batch_id}")
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
@@ -124,7 +132,8 @@ def _fold(frames: list[DataFrame], names: list[str], rows_name: str) -> DataFram
     stacked = frames[0]
     for f in frames[1:]:
         stacked = stacked.unionByName(f)
-    return stacked.groupBy(*names).agg(
+    # Partials hold a key once per batch, so they are divided by key before they are summed.
+    return stacked.repartition(tasks_for(stacked), *names).groupBy(*names).agg(
         F.sum("sales").alias("sales"), F.sum("redemptions").alias("redemptions"),
         F.sum(rows_name).cast("bigint").alias(rows_name),
     )

@@ -5,8 +5,9 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from kpimart import config
 from kpimart.operators import dimensions, joins, ordering
-from kpimart.plans import model
+from kpimart.plans import model, streams
 from kpimart.sources import files, versions
 
 from tests.fixtures import ferry_rows, frames
@@ -60,3 +61,12 @@ def test_the_targets_go_to_the_vehicles_and_not_the_other_way(spark, scratch):
     joined = joins.attach_targets(spark.read.parquet(f"{scratch}/fact"), dimensions.class_targets(spark))
     plan = joined._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "BuildRight" in plan and "BuildLeft" not in plan
+
+
+def test_slot_totals_are_summed_in_shares(spark, scratch, monkeypatch):
+    monkeypatch.setattr(config, "ROWS_PER_TASK", 50)
+    tickets_of(spark, *[dt.datetime(2020, 1, 1) + dt.timedelta(minutes=7 * i) for i in range(300)]).write.parquet(f"{scratch}/{config.FERRY}.parquet")
+    totals = streams.ferry_slot_stream_totals(spark, scratch, f"{scratch}/out").collect()
+    assert len(list(Path(f"{scratch}/out/partials").glob("batch=*/part-*"))) > 3
+    assert len({r.slot_start for r in totals}) == len(totals) == 140
+    assert sum(r.rows_n for r in totals) == 300 and sum(r.sales for r in totals) == sum(range(300))
