@@ -1,6 +1,7 @@
 """Tasks and files stay small however large the tables are."""
 
 import datetime as dt
+import re
 from pathlib import Path
 
 from pyspark.sql import functions as F
@@ -70,3 +71,13 @@ def test_slot_totals_are_summed_in_shares(spark, scratch, monkeypatch):
     assert len(list(Path(f"{scratch}/out/partials").glob("batch=*/part-*"))) > 3
     assert len({r.slot_start for r in totals}) == len(totals) == 140
     assert sum(r.rows_n for r in totals) == 300 and sum(r.sales for r in totals) == sum(range(300))
+
+
+def test_expected_counts_divide_the_unit_keys_before_they_are_counted(spark):
+    a = spark.createDataFrame([("001", "Parks"), ("1", "parks "), ("2", None), ("x", "Roads"), ("y", "Roads")], "UNIT_NO string, OWNER_DIVISION string")
+    u = spark.createDataFrame([("1", "Parks"), ("01", "Water"), ("3", None), ("x", None)], "UNIT_NO string, REF_USING_DIV string")
+    counts = model.expected_model_counts(a, u, tickets_of(spark, None))
+    shuffles = re.findall(r"hashpartitioning\(k#\w+, \d+\), (\w+)", counts._jdf.queryExecution().executedPlan().toString())
+    assert shuffles and set(shuffles) == {"REPARTITION_BY_NUM"}
+    found = {r.table_name: r.expected for r in counts.collect()}
+    assert (found["fact_vehicle"], found["dq_unmatched_utilization"], found["dim_division"], found["fact_ferry"]) == (7, 2, 3, 1)
