@@ -81,3 +81,11 @@ def test_expected_counts_divide_the_unit_keys_before_they_are_counted(spark):
     assert shuffles and set(shuffles) == {"REPARTITION_BY_NUM"}
     found = {r.table_name: r.expected for r in counts.collect()}
     assert (found["fact_vehicle"], found["dq_unmatched_utilization"], found["dim_division"], found["fact_ferry"]) == (7, 2, 3, 1)
+
+
+def test_unit_keys_are_not_sent_to_every_task(spark, scratch):
+    a, u = frames(spark)
+    joins.stage_availability(a).write.parquet(f"{scratch}/a")
+    joins.stage_utilization(u).write.parquet(f"{scratch}/u")
+    left = joins.unmatched_rows(spark.read.parquet(f"{scratch}/u"), spark.read.parquet(f"{scratch}/a"), joins.UNIT_KEY)
+    assert "Broadcast" not in left._jdf.queryExecution().executedPlan().toString()
