@@ -67,7 +67,6 @@ def write_token_planes(
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder, shard = encoder(tokenizer), TaskContext.get().partitionId()
-        ending = np.array([end_id], "<u4")
         held, members, size, chunk, doc_start = [], [], 0, 0, 0
 
         def record() -> pa.RecordBatch:
@@ -75,20 +74,18 @@ def write_token_planes(
             row = {"shard": shard, "chunk": chunk, "n_ids": len(ids), "unit": unit, "planes": to_planes(ids, unit), "docs": members}
             return pa.RecordBatch.from_pylist([row], schema=_CHUNKS)
 
-        for batch in batches:
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
-                ids = np.concatenate([coder.encode(text.as_py()), ending])
-                begin = 0
-                while begin < len(ids):
-                    part = ids[begin:begin + chunk_ids - size]
-                    held.append(part)
-                    members.append({"doc_id": doc_id.as_py(), "doc_start": doc_start, "n_tokens": len(ids),
-                                    "start": begin, "at": size, "length": len(part)})
-                    begin, size = begin + len(part), size + len(part)
-                    if size == chunk_ids:
-                        yield record()
-                        held, members, size, chunk = [], [], 0, chunk + 1
-                doc_start += len(ids)
+        for doc_id, ids in coder.encode_documents(batches, end_id):
+            begin = 0
+            while begin < len(ids):
+                part = ids[begin:begin + chunk_ids - size]
+                held.append(part)
+                members.append({"doc_id": doc_id, "doc_start": doc_start, "n_tokens": len(ids),
+                                "start": begin, "at": size, "length": len(part)})
+                begin, size = begin + len(part), size + len(part)
+                if size == chunk_ids:
+                    yield record()
+                    held, members, size, chunk = [], [], 0, chunk + 1
+            doc_start += len(ids)
         if size:
             yield record()
 

@@ -130,16 +130,10 @@ def pack_documents(docs: DataFrame, tokenizer: str, *, length: int = 4096, end_i
         vocabulary = coder.tokenizer.get_vocab(with_added_tokens=True)
         sentence_end = np.zeros(max([end_id, *vocabulary.values()]) + 1, bool)
         sentence_end[[i for t, i in vocabulary.items() if t.removesuffix("</w>") in {".", "!", "?", "...", "。"}]] = True
-        ending = np.array([end_id], "<u4")
-
-        def encoded() -> Iterator[tuple[int | None, np.ndarray]]:
-            for batch in batches:
-                for doc_id, text in zip(batch.column(0), batch.column(1)):
-                    yield doc_id.as_py(), np.concatenate([coder.encode(text.as_py()), ending])
 
         first = TaskContext.get().partitionId() << 40
         rows, size = [], 0
-        for row in pack_stream(encoded(), length, sentence_end):
+        for row in pack_stream(coder.encode_documents(batches, end_id), length, sentence_end):
             rows.append((*row[:4], first + row[4], *row[5:]))
             size += row[2]
             if size > 1_000_000:

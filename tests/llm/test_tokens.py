@@ -1,12 +1,13 @@
 import numpy as np
+import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from kpimart.llm import bit_planes, packing
-from kpimart.llm.tokens import encoder
+from kpimart.llm import bit_planes, packing, tokens
+from kpimart.llm.tokens import WordEncoder, encoder
 
 FILES = ("word_bpe_49k.json", "byte_bpe_50k.json")
 ODD = [None, "", " ", "one  two   three ", "Ends here. Née à Köln!\n\n Next\tline", "<|endoftext|> don't", "word " * 3000, "word " * 3000]
@@ -27,6 +28,28 @@ def test_ids_equal_those_of_the_tokenizer(name, tokenizer_path):
     check()
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_texts_encoded_together_keep_their_ids(name, tokenizer_path, monkeypatch):
+    path = tokenizer_path(name)
+    plain, coder = Tokenizer.from_file(path), WordEncoder(path, limit=50)
+    signs = st.text(st.sampled_from("aBré×÷'st.,(1 \n\r\t\x85\xa0\u2003\u3000“’\u0301\u0338=я中"), max_size=30)
+
+    @settings(max_examples=300, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(st.lists(st.none() | signs | st.sampled_from(["<|endoftext|>a", "ends  ", "\n\nnext"]), max_size=6), st.integers(0, 2), st.integers(1, 40))
+    def check(texts, skipped, together):
+        monkeypatch.setattr(tokens, "BATCH_BYTES", together)
+        for text, ids in zip(texts[skipped:], coder.encode_all(pa.array(texts, pa.string())[skipped:]), strict=True):
+            assert ids.tolist() == plain.encode(text or "", add_special_tokens=False).ids
+
+    check()
+
+
+def test_a_word_is_encoded_once_whatever_stands_around_it(tokenizer_path):
+    coder = WordEncoder(tokenizer_path(FILES[1]))
+    coder.encode("salt salt, salt. salt! (salt) salt;\nsalt.\nsalt: salt2")
+    assert {part for part in coder if "salt" in part} == {"salt", " salt"}
+
+
 def test_window_ends_cost_the_least():
     rng = np.random.default_rng(1)
     for _ in range(200):
