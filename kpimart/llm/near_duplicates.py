@@ -24,6 +24,8 @@ from kpimart.sources.workspace import stored
 BANDS, ROWS = 12, 4
 #: Document frequencies are kept in this many cells, so their table has one size for any corpus.
 CELLS = 1 << 18
+#: Ids are marked in a bitmap of this many bits, so it has one size for any corpus.
+ID_BITS = 1 << 26
 #: Sketches of texts with a similarity of 0.8 agree in less than this share about 3 times in 10,000.
 LIKELY = 0.6
 _CELL_BITS = np.uint64(64 - 18)
@@ -135,12 +137,27 @@ def sketches(texts: DataFrame, idf: np.ndarray) -> DataFrame:
         draw, "doc_id long, digest binary, bands array<long>, sketch array<int>")
 
 
+def likely_named(rows: DataFrame, named: DataFrame, column: str = "doc_id") -> DataFrame:
+    """The rows whose doc_id stands in `column` of `named`, and some others by chance.
+
+    Most texts resemble no other. Taken before a join by doc_id, this keeps them
+    out of its shuffle. The ids are marked in a bitmap that every task gets; ids
+    that share a bit with a marked one pass too, so the join still has to decide.
+    """
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(ID_BITS))
+    word, place = F.floor(bit / 64), (bit % 64).cast("int")
+    marks = named.select(F.col(column).alias("doc_id")).groupBy(word.alias("word")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), place)).alias("marks"))
+    return rows.join(F.broadcast(marks), (word == F.col("word")) & (F.getbit("marks", place) == 1), "left_semi")
+
+
 def alike(pairs: DataFrame, texts: DataFrame, likely: float) -> DataFrame:
     """The pairs (doc_id, leader) whose sketches agree in a share `agree` of at least `likely`."""
+    pairs = stored(pairs, "met")
     sketch = texts.select("doc_id", "sketch")
     agree = F.size(F.filter(F.zip_with("a.sketch", "b.sketch", lambda x, y: x == y), lambda same: same)) / F.size("a.sketch")
-    return (pairs.join(sketch.alias("a"), "doc_id")
-            .join(sketch.select(F.col("doc_id").alias("leader"), "sketch").alias("b"), "leader")
+    return (pairs.join(likely_named(sketch, pairs).alias("a"), "doc_id")
+            .join(likely_named(sketch, pairs, "leader").select(F.col("doc_id").alias("leader"), "sketch").alias("b"), "leader")
             .select("doc_id", "leader", agree.alias("agree")).where(F.col("agree") >= likely))
 
 
@@ -225,7 +242,7 @@ def pairs_between_classes(met: DataFrame, texts: DataFrame, classes: DataFrame,
         "band", "doc_id", F.coalesce("component", "doc_id").alias("class"))
     mixed = known.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
     open_texts = stored(known.join(mixed, "band").select("doc_id", "class").distinct(), "open")
-    keys = stored(open_texts.join(whole, "doc_id").select("doc_id", "class", "text").mapInArrow(
+    keys = stored(open_texts.join(likely_named(whole, open_texts), "doc_id").select("doc_id", "class", "text").mapInArrow(
         rare, "doc_id long, class long, shingle long, rest double, weight double"), "shingles")
 
     lighter = F.col("rest") >= 2 * common * F.col("weight")
@@ -261,8 +278,9 @@ def verified_links(pairs: DataFrame, texts: DataFrame, idf: np.ndarray, threshol
             if kept:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*kept)], ["doc_id", "leader"])
 
-    both = pairs.join(texts.select("doc_id", "text"), "doc_id").join(
-        texts.select(F.col("doc_id").alias("leader"), F.col("text").alias("leading")), "leader")
+    pairs = stored(pairs, "pairs")
+    both = pairs.join(likely_named(texts, pairs).select("doc_id", "text"), "doc_id").join(
+        likely_named(texts, pairs, "leader").select(F.col("doc_id").alias("leader"), F.col("text").alias("leading")), "leader")
     return both.select("doc_id", "leader", "text", "leading").mapInArrow(verify, "doc_id long, leader long")
 
 
