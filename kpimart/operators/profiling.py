export_roundtrip_check: write the modelled tables once and count NULLs on the way

Symptom: The model was written as Parquet twice, and three more passes over every table only counted its NULLs.
Evidence: With 852,497 tickets, five stages read the stored ferry fact or a copy of it: two to write the copies and three to count NULLs.
Fix: The first write is the Parquet copy, and the CSV copy is made from it; both writes count NULLs as they go, and only the CSV copy is read back on its own.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2188 -> 1857 s, shuffle 1.92 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 5.52 -> 2.91 GB, longest task 60 -> 54 s, peak JVM execution memory of a task 265 -> 265 MB; at 6 GB of input CPU 11364 -> 9242 s, shuffle 14.40 -> 14.40 GB, spill 0.00 -> 0.00 GB, read 33.97 -> 17.61 GB, longest task 66 -> 65 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 2016 -> 1971 s, shuffle 1.90 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 5.59 -> 2.93 GB, longest task 49 -> 70 s, peak JVM execution memory of a task 265 -> 265 MB.

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -68,6 +68,12 @@ def null_profile(tables: Mapping[str, DataFrame], decimals: int = 4) -> DataFram
     return _union(frames)
 
 
+def with_null_counts(df: DataFrame) -> tuple[DataFrame, Observation]:
+    """`df`, and the NULLs per column that the next write of it will have counted."""
+    nulls = Observation()
+    return df.observe(nulls, *[F.count_if(F.col(f"`{c}`").isNull()).alias(c) for c in df.columns]), nulls
+
+
 def value_ranges(availability: DataFrame, ferry: DataFrame) -> DataFrame:
     """One row: min and max of the availability rate, model year and ferry time."""
     a = availability.agg(

@@ -1,6 +1,7 @@
 """Fleet and ferry reports against values worked out by hand. All rows are made up for the tests."""
 
 import datetime as dt
+import os
 
 import pytest
 
@@ -133,6 +134,23 @@ def test_exports_keep_types_and_nulls(spark, folder):
     assert {r.table_name for r in rows} >= {"fact_vehicle", "dim_class_target"} and all(r.passed for r in rows)
 
 
+def test_exports_are_written_once_and_lost_nulls_are_reported(spark, folder, monkeypatch):
+    taken, write = [], files.write_csv
+    monkeypatch.setattr(jobs, "fresh_folder", lambda spark, purpose: taken.append(f"{folder}/{purpose}") or taken[-1])
+    monkeypatch.setattr(files, "write_csv", lambda df, path, **how: write(df.na.fill("none", ["UNIT_NO", "OWNER_DIVISION"]) if path.endswith("fact_vehicle") else df, path, **how))
+    rows = {r.table_name: tuple(r)[1:] for r in jobs.export_roundtrip_check(spark, folder).collect()}
+    assert sorted(os.listdir(taken[0])) == ["csv", "parquet"]
+    assert rows.pop("fact_vehicle") == (True, True, False, False)
+    assert len(rows) == 5 and set(rows.values()) == {(True, True, True, True)}
+
+
+def test_exports_of_empty_sources_pass(spark, few_years, scratch):
+    a, u = frames(spark)
+    for name, df in (("vehicle_availability", a), ("vehicle_utilization", u), ("ferry_tickets", few_years)):
+        df.limit(0).write.parquet(tables.table_path(scratch, name))
+    assert [r.passed for r in jobs.export_roundtrip_check(spark, scratch).collect()] == [True] * 6
+
+
 def test_csv_files_stay_small_enough_for_a_task(spark, scratch):
     files.write_csv(spark.range(100).repartition(1), f"{scratch}/numbers", rows_per_file=10)
     back = files.read_typed_csv(spark, f"{scratch}/numbers", {"id": "bigint"})
