@@ -11,6 +11,7 @@ from kpimart import config
 from kpimart.operators import fleet_kpis
 from kpimart.operators.combine import one_row
 from kpimart.operators.ordering import weighted_median
+from kpimart.sources.workspace import stored
 
 SCORECARD_COLUMNS = (
     "overall_availability_rate", "mean_of_class_means", "availability_nonnull_n",
@@ -29,14 +30,15 @@ def ferry_scalars(
 
     The scan is reduced to a histogram keyed by the sales value that also
     carries redemption and per-year sales sums; lifetime totals, period sums,
-    the maximum and the exact median all come from that histogram.
+    the maximum and the exact median all come from that histogram. It is stored,
+    since each of them would otherwise scan the tickets again.
     """
     sales, red, ts = F.col("sales_count"), F.col("redemption_count"), F.col("ts")
-    hist = ferry.groupBy("sales_count").agg(
+    hist = stored(ferry.groupBy("sales_count").agg(
         F.count(F.lit(1)).alias("_rows"),
         F.sum(red).alias("_red"),
         *[F.sum(F.when(F.year(ts) == y, sales)).alias(f"_y{y}") for y in years],
-    )
+    ), "sales-histogram")
     totals = hist.agg(
         F.sum(F.col("sales_count") * F.col("_rows")).alias("ferry_lifetime_sales"),
         F.sum("_red").alias("ferry_lifetime_redemptions"),

@@ -7,7 +7,7 @@ import datetime as dt
 
 import pytest
 
-from kpimart.operators import dimensions, ferry_kpis, joins
+from kpimart.operators import dimensions, ferry_kpis, joins, scorecard
 from kpimart.plans import model as plans
 from tests.fixtures import FERRY, frames
 
@@ -42,3 +42,17 @@ def test_ferry_tables_do_not_each_read_the_tickets(spark, scratch):
     tables = plans.kpi_tables(stored, dimensions.class_targets(spark))
     read = {f for name in ("ferry_yoy", "ferry_seasonality", "ferry_heatmap", "sales_redemption_gap") for f in tables[name].inputFiles()}
     assert read and not any(f"{scratch}/tickets" in f for f in read)
+
+
+def test_ferry_figures_of_the_scorecard_come_from_one_histogram(spark, scratch):
+    spark.createDataFrame(TICKETS, FERRY).write.parquet(f"{scratch}/tickets")
+    figures = scorecard.ferry_scalars(spark.read.parquet(f"{scratch}/tickets"))
+    assert not any(f"{scratch}/tickets" in f for f in figures.inputFiles())
+    assert figures.first().asDict() == {
+        "ferry_lifetime_sales": 9 + 9 + 4 + 2 + 50 + 8, "ferry_lifetime_redemptions": 5 + 5 + 3 + 7 + 1 + 2, "ferry_sales_2019": 2, "ferry_sales_2020": None,
+        "ferry_sales_median": 8.5, "ferry_sales_max": 50, "ferry_complete_years": [2016, 2025]}
+
+
+def test_ferry_figures_without_tickets_are_null(spark):
+    figures = scorecard.ferry_scalars(spark.createDataFrame([], FERRY)).first().asDict()
+    assert figures.pop("ferry_complete_years") == [2016, 2025] and set(figures.values()) == {None}
