@@ -7,8 +7,11 @@ import datetime as dt
 
 import pytest
 
-from kpimart.operators import dimensions, ferry_kpis, joins, scorecard
+from kpimart import config
+from kpimart.operators import checks, dimensions, ferry_kpis, joins, scorecard
+from kpimart.plans import jobs
 from kpimart.plans import model as plans
+from kpimart.sources import files
 from tests.fixtures import FERRY, frames
 
 TICKETS = [
@@ -56,3 +59,17 @@ def test_ferry_figures_of_the_scorecard_come_from_one_histogram(spark, scratch):
 def test_ferry_figures_without_tickets_are_null(spark):
     figures = scorecard.ferry_scalars(spark.createDataFrame([], FERRY)).first().asDict()
     assert figures.pop("ferry_complete_years") == [2016, 2025] and set(figures.values()) == {None}
+
+
+def test_ingest_counts_rows_while_it_parses_them(spark, scratch):
+    a, u = frames(spark)
+    for name, df in ((config.AVAILABILITY, a), (config.UTILIZATION, u), (config.FERRY, spark.createDataFrame([], FERRY).coalesce(1))):
+        files.write_csv(df, f"{scratch}/{name}")
+    forced = {config.AVAILABILITY: {"UNIT_NO": "string"}, config.UTILIZATION: {}, config.FERRY: config.FORCED_TYPES[config.FERRY]}
+    expected = {config.AVAILABILITY: 6, config.UTILIZATION: 5, config.FERRY: 0}
+    loaded, report = jobs.ingest_csv_sources(spark, scratch, expected, forced=forced)
+    assert not report.inputFiles()
+    assert [tuple(r) for r in report.collect()] == [("availability", 6, 6, True), ("utilization", 5, 5, True), ("ferry", 0, 0, True)]
+    assert {name: df.count() for name, df in loaded.items()} == expected
+    with pytest.raises(checks.ContractError, match="row-count gate failed for utilization$"):
+        jobs.ingest_csv_sources(spark, scratch, expected | {config.UTILIZATION: 4}, forced=forced)
